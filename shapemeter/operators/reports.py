@@ -8,7 +8,10 @@ one task.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,10 @@ from shapemeter.operators.scoring import COUNTED_STATUSES, NON_POSITIVE, OK
 
 REPORT_LABEL = "Total area: "
 
+# The report's pandas UDF travels to the Python workers by value, so they do
+# not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))

@@ -27,17 +27,14 @@ def _version_struct(df: DataFrame, extra: tuple[str, ...]):
     return F.struct(*[F.col(c) for c in cols if c in df.columns])
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
-    """One row per record_id: the raw fields of its latest version and its version count."""
+def latest_versions(records: DataFrame, count_versions: bool = True) -> DataFrame:
+    """One row per record_id: the raw fields of its latest version (and its version count)."""
     payload = ("source_id", "event_time", *RAW_RECORD_FIELDS)
-    latest = (
-        records.groupBy("record_id")
-        .agg(
-            F.max(_version_struct(records, payload)).alias("v"),
-            F.count_distinct("msg_seq").alias("versions"),
-        )
-    )
-    return latest.select("record_id", "v.*", "versions")
+    aggs = [F.max(_version_struct(records, payload)).alias("v")]
+    if count_versions:
+        aggs.append(F.count_distinct("msg_seq").alias("versions"))
+    latest = records.groupBy("record_id").agg(*aggs)
+    return latest.select("record_id", "v.*", *(["versions"] if count_versions else []))
 
 
 def latest_record_areas(records: DataFrame, catalog: tuple[ShapeKind, ...] = BASIC_KINDS) -> DataFrame:

@@ -45,34 +45,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a stateful job, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/shapemeter/{job}/{uuid.uuid4().hex}"
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers that run its pandas UDFs.
-
-    On a cluster where the package is installed on every node this is not
-    needed; otherwise the package sources are zipped on the driver and added
-    with ``addPyFile``, once per Spark application.
-    """
-    import os
-    import tempfile
-    import zipfile
-
-    import shapemeter
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(shapemeter.__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="shapemeter-"), "shapemeter.zip")
-    with zipfile.ZipFile(out, "w") as zf:
-        for dirpath, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(dirpath, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(out)
-    _SHIPPED.add(app)
