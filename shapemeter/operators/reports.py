@@ -177,11 +177,12 @@ def area_histogram(scored: DataFrame) -> DataFrame:
     )
 
 
-def area_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def area_quantiles(scored: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate p50, p90, p99 of ok, finite areas per basic kind, with exact counts.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the work is
-    partial on every partition; the rank error is at most n / accuracy.
+    partial on every partition; the rank error is at most n / accuracy, a
+    tenth of the 1% of n that the report allows.
     """
     q = F.percentile_approx("area", [0.5, 0.9, 0.99], accuracy)
     return (
@@ -194,12 +195,13 @@ def area_quantiles(scored: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def distinct_records_by_source(records: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_records_by_source(records: DataFrame, rsd: float = 0.007) -> DataFrame:
     """Per source (null as one group): exact rows and a HyperLogLog++ estimate of distinct record ids.
 
-    ``rsd=0.005`` sizes each sketch at 2^16 registers (a relative standard
-    error near 0.4%), so estimates stay well within 2% of the exact count
-    while a sketch stays at about 50 KB per group.
+    ``rsd=0.007`` sizes each sketch at 2^15 registers (a relative standard
+    error near 0.6%, so 2% is over three standard errors; small groups are
+    counted almost exactly) while a sketch stays near 25 KB per group and
+    partition. Only sketches cross the shuffle.
     """
     return records.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("rows"),
