@@ -272,3 +272,39 @@ def orphan_source_records(scored: DataFrame, sources: DataFrame) -> DataFrame:
         joined.select(reason.alias("reason"), "source_id", "rows", "total_area")
         .where(F.col("reason").isNotNull())
     )
+
+
+def source_daily_quality(scored: DataFrame) -> DataFrame:
+    """Per source and UTC ingest date: rows, failed rows, bad share and its change from the
+    source's previous ingest date, to alert on a sender whose feed degrades.
+
+    Rows are aggregated per (source, day) first; the day-to-day comparison is
+    a window over those few rows per source.
+    """
+    daily = scored.groupBy("source_id", utc_date(F.col("ingested_at")).alias("ingest_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        _count_if(~F.col("status").isin(*COUNTED_STATUSES)).alias("n_failed"),
+    ).withColumn("bad_share", F.col("n_failed") / F.col("rows"))
+    w = Window.partitionBy("source_id").orderBy("ingest_date")
+    return daily.withColumn("prev_bad_share", F.lag("bad_share").over(w)).withColumn(
+        "bad_share_change", F.col("bad_share") - F.col("prev_bad_share"))
+
+
+def source_kind_mix(scored: DataFrame) -> DataFrame:
+    """Per source: rows and the share of rows of each basic kind and of everything else.
+
+    The pivot values are fixed, so Spark needs no extra pass to find them.
+    """
+    kind = F.when(F.col("kind").isin(*BASIC_KIND_NAMES), F.col("kind")).otherwise(F.lit("other"))
+    counts = (
+        scored.withColumn("__kind", kind)
+        .groupBy("source_id")
+        .pivot("__kind", [*BASIC_KIND_NAMES, "other"])
+        .agg(F.count(F.lit(1)))
+    )
+    names = [*BASIC_KIND_NAMES, "other"]
+    rows = sum((F.coalesce(F.col(k), F.lit(0)) for k in names), F.lit(0))
+    return counts.select(
+        "source_id", rows.alias("rows"),
+        *[(F.coalesce(F.col(k), F.lit(0)) / rows).alias(f"{k}_share") for k in names],
+    )

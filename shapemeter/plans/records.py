@@ -176,3 +176,13 @@ def latest_record_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_largest_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred largest valid shapes, each record once in its latest version."""
     return reports.top_largest(latest_record_areas(spark, data_dir))
+
+
+def source_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and ingest day: bad share and its change from the previous day."""
+    return reports.source_daily_quality(scored_records(spark, data_dir))
+
+
+def source_kind_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: share of rectangles, triangles, circles and other tags among its records."""
+    return reports.source_kind_mix(scored_records(spark, data_dir))

@@ -128,3 +128,30 @@ def test_unknown_tags(spark, data_root):
         assert r.rows == n
         d, name = min((lev(kind.strip(), b), b) for b in ("circle", "rectangle", "triangle"))
         assert r.distance == d and r.nearest == (name if d <= 2 else None), kind
+
+
+def test_source_daily_quality_and_kind_mix(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    s = scored_pdf(data_dir)
+    raw = pd.read_parquet(f"{data_dir}/shape_records.parquet")
+    s["day"] = pd.to_datetime(raw["ingested_at"], utc=True).dt.date
+    s["failed"] = ~s.status.isin(["ok", "non_positive"])
+    got = {(r.source_id, r.ingest_date): r for r in jobs.source_daily_quality(spark, data_dir).collect()}
+    for sid, g in s.groupby(s.source_id.fillna(-1)):
+        prev = None
+        for day, d in sorted(g.groupby("day"), key=lambda t: t[0]):
+            r = got[(None if sid == -1 else int(sid), day)]
+            share = d.failed.sum() / len(d)
+            assert r.rows == len(d) and r.n_failed == d.failed.sum()
+            assert math.isclose(r.bad_share, share)
+            assert (r.prev_bad_share is None) == (prev is None)
+            if prev is not None:
+                assert math.isclose(r.bad_share_change, share - prev, abs_tol=1e-12)
+            prev = share
+    mix = {r.source_id: r for r in jobs.source_kind_mix(spark, data_dir).collect()}
+    for sid, g in s.groupby(s.source_id.fillna(-1)):
+        r = mix[None if sid == -1 else int(sid)]
+        assert r.rows == len(g)
+        for k in ("rectangle", "triangle", "circle"):
+            assert math.isclose(getattr(r, f"{k}_share"), (g.kind == k).sum() / len(g))
+        assert math.isclose(r.rectangle_share + r.triangle_share + r.circle_share + r.other_share, 1.0)
