@@ -50,6 +50,8 @@ NUMBER_PATTERN = (
     rf"^[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
     r"|(?i:nan|inf|infinity))$"
 )
+# Digits with an optional fraction and nothing else: numeric as they stand.
+PLAIN_NUMBER_PATTERN = r"^[0-9]+(?:\.[0-9]+)?$"
 # Underscores, and a sign before nan, which Spark's cast does not take.
 _CAST_CLEANUP = r"(?i)^[+-](?=nan$)|_"
 
@@ -76,7 +78,10 @@ def number_value(text: Column) -> Column:
     """
     norm = normalized_number_text(text)
     cleaned = F.regexp_replace(F.when(norm.rlike(NUMBER_PATTERN), norm), _CAST_CLEANUP, "")
-    return cleaned.try_cast("double")
+    # Most texts are plain ASCII digits, which Spark's cast reads as they are;
+    # only the rest pay for trimming, digit folding and the full pattern.
+    plain = text.rlike(PLAIN_NUMBER_PATTERN)
+    return F.when(plain, text.try_cast("double")).otherwise(cleaned.try_cast("double"))
 
 
 def parse_number(text: Column) -> ParsedNumber:
