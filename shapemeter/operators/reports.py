@@ -27,11 +27,11 @@ REPORT_LABEL = "Total area: "
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _count_if(cond: Column) -> Column:
+def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _sum_area(where: Column | None = None) -> Column:
+def sum_area(where: Column | None = None) -> Column:
     area = F.col("area") if where is None else F.when(where, F.col("area"))
     return F.coalesce(F.sum(area), F.lit(0.0))
 
@@ -44,9 +44,9 @@ def utc_date(ts: Column) -> Column:
 def total_area(scored: DataFrame) -> DataFrame:
     """One row: total area, rows read and rows whose area entered the sum."""
     return scored.agg(
-        _sum_area().alias("total_area"),
+        sum_area().alias("total_area"),
         F.count(F.lit(1)).alias("rows"),
-        _count_if(F.col("status").isin(*COUNTED_STATUSES)).alias("n_counted"),
+        count_if(F.col("status").isin(*COUNTED_STATUSES)).alias("n_counted"),
     )
 
 
@@ -54,20 +54,9 @@ def strict_total_area(scored: DataFrame) -> DataFrame:
     """One row: total area of ok records only, with ok and rejected counts."""
     is_ok = F.col("status") == OK
     return scored.agg(
-        _sum_area(is_ok).alias("total_area"),
-        _count_if(is_ok).alias("n_ok"),
-        _count_if(~is_ok).alias("n_rejected"),
-    )
-
-
-def status_totals(scored: DataFrame) -> DataFrame:
-    """One row: total area and counts by outcome (ok, non_positive, failed)."""
-    return scored.agg(
-        _sum_area().alias("total_area"),
-        F.count(F.lit(1)).alias("rows"),
-        _count_if(F.col("status") == OK).alias("n_ok"),
-        _count_if(F.col("status") == NON_POSITIVE).alias("n_non_positive"),
-        _count_if(~F.col("status").isin(*COUNTED_STATUSES)).alias("n_failed"),
+        sum_area(is_ok).alias("total_area"),
+        count_if(is_ok).alias("n_ok"),
+        count_if(~is_ok).alias("n_rejected"),
     )
 
 
@@ -88,7 +77,7 @@ def format_report(total: Column) -> Column:
 
 def total_area_report(scored_lines: DataFrame) -> DataFrame:
     """One row: total area of all scored lines and its report line."""
-    totals = scored_lines.agg(_sum_area().alias("total_area"))
+    totals = scored_lines.agg(sum_area().alias("total_area"))
     return totals.select("total_area", format_report(F.col("total_area")).alias("report"))
 
 
@@ -97,10 +86,10 @@ def area_by_type(scored: DataFrame) -> DataFrame:
     is_ok = F.col("status") == OK
     return scored.groupBy("kind").agg(
         F.count(F.lit(1)).alias("rows"),
-        _count_if(is_ok).alias("n_ok"),
-        _count_if(F.col("status") == NON_POSITIVE).alias("n_non_positive"),
-        _count_if(~F.col("status").isin(*COUNTED_STATUSES)).alias("n_failed"),
-        _sum_area().alias("total_area"),
+        count_if(is_ok).alias("n_ok"),
+        count_if(F.col("status") == NON_POSITIVE).alias("n_non_positive"),
+        count_if(~F.col("status").isin(*COUNTED_STATUSES)).alias("n_failed"),
+        sum_area().alias("total_area"),
         F.avg(F.when(is_ok, F.col("area"))).alias("mean_ok_area"),
     )
 
@@ -113,9 +102,9 @@ def area_by_source(scored: DataFrame, sources: DataFrame) -> DataFrame:
     """
     per_source = scored.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        _count_if(F.col("status") == OK).alias("n_ok"),
-        _count_if(F.col("status") == NON_POSITIVE).alias("n_non_positive"),
-        _sum_area().alias("total_area"),
+        count_if(F.col("status") == OK).alias("n_ok"),
+        count_if(F.col("status") == NON_POSITIVE).alias("n_non_positive"),
+        sum_area().alias("total_area"),
     )
     info = sources.select("source_id", "source_name", "source_kind", F.lit(True).alias("known"))
     joined = per_source.join(info, on="source_id", how="full_outer")
@@ -146,8 +135,8 @@ def daily_area_by_type(scored: DataFrame) -> DataFrame:
         .groupBy(utc_date(F.col("event_time")).alias("event_date"), "kind")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            _count_if(F.col("status") == OK).alias("n_ok"),
-            _sum_area().alias("total_area"),
+            count_if(F.col("status") == OK).alias("n_ok"),
+            sum_area().alias("total_area"),
         )
     )
     w = Window.partitionBy("kind").orderBy("event_date").rowsBetween(
@@ -250,9 +239,9 @@ def late_arrival_report(records: DataFrame, late_after_seconds: int = 3600) -> D
     delay = (F.unix_micros("ingested_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return records.groupBy("source_id", utc_date(F.col("ingested_at")).alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("rows"),
-        _count_if(F.col("event_time").isNull()).alias("null_event"),
-        _count_if(delay > late_after_seconds).alias("late"),
-        _count_if(delay < 0).alias("early"),
+        count_if(F.col("event_time").isNull()).alias("null_event"),
+        count_if(delay > late_after_seconds).alias("late"),
+        count_if(delay < 0).alias("early"),
         F.max(delay).alias("max_delay_seconds"),
     )
 
@@ -260,7 +249,7 @@ def late_arrival_report(records: DataFrame, late_after_seconds: int = 3600) -> D
 def orphan_source_records(scored: DataFrame, sources: DataFrame) -> DataFrame:
     """Records whose source is null, unknown or inactive, counted and measured per source."""
     per_source = scored.groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("rows"), _sum_area().alias("total_area"))
+        F.count(F.lit(1)).alias("rows"), sum_area().alias("total_area"))
     info = sources.select("source_id", "active")
     joined = per_source.join(info, on="source_id", how="left")
     reason = (
@@ -283,7 +272,7 @@ def source_daily_quality(scored: DataFrame) -> DataFrame:
     """
     daily = scored.groupBy("source_id", utc_date(F.col("ingested_at")).alias("ingest_date")).agg(
         F.count(F.lit(1)).alias("rows"),
-        _count_if(~F.col("status").isin(*COUNTED_STATUSES)).alias("n_failed"),
+        count_if(~F.col("status").isin(*COUNTED_STATUSES)).alias("n_failed"),
     ).withColumn("bad_share", F.col("n_failed") / F.col("rows"))
     w = Window.partitionBy("source_id").orderBy("ingest_date")
     return daily.withColumn("prev_bad_share", F.lag("bad_share").over(w)).withColumn(

@@ -50,7 +50,6 @@ COUNTED_STATUSES = (OK, NON_POSITIVE)
 LINE_STATUSES = (
     OK, NON_POSITIVE, MALFORMED, MISSING_TYPE, UNKNOWN_TYPE, MISSING_FIELD, NON_NUMERIC, MATH_ERROR,
 )
-RECORD_STATUSES = tuple(s for s in LINE_STATUSES if s != MALFORMED)
 
 
 def shape_kind(type_col: Column) -> Column:

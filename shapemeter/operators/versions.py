@@ -98,8 +98,3 @@ def repeated_deliveries(records: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select("msg_seq", "record_id", "source_id", "copies")
     )
-
-
-def distinct_messages(records: DataFrame) -> DataFrame:
-    """One row per msg_seq (copies are identical, so any copy will do)."""
-    return records.dropDuplicates(["msg_seq"])
