@@ -1,7 +1,7 @@
 """Measuring shape records at scale with Spark.
 
 Shape records (rectangles, triangles, circles and user-defined kinds) arrive
-as JSON Lines or as split text fields. This package judges every record,
+as JSON Lines or as split text fields. This package checks every record,
 computes areas and perimeters, reports totals and data quality, and keeps
 results current in batch, incremental and streaming jobs, all as Spark
 DataFrame plans.

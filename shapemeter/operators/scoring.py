@@ -1,6 +1,6 @@
 """Status and area of every shape record, as Column expressions.
 
-A record is judged by the first matching case:
+A record gets the first matching case:
 
 =============  ==============================================  ==============
 status         case                                            area
@@ -58,7 +58,7 @@ def shape_kind(type_col: Column) -> Column:
 
 
 class Score(NamedTuple):
-    """Columns describing one record's judgement."""
+    """Columns describing how one record was scored."""
 
     kind: Column
     status: Column
@@ -105,10 +105,10 @@ def with_parsed_fields(df: DataFrame, raw: Mapping[str, Column], names,
                        prefix: str = "__") -> tuple[DataFrame, dict[str, ParsedNumber], list[str]]:
     """Read each field as a number once, into helper columns of ``df``.
 
-    The judgement refers to a field's number many times. The numbers are
+    Scoring refers to a field's number many times. The numbers are
     produced by ``inline`` of a one-element array, which yields exactly one
     row per input row and acts as a binding: Catalyst cannot push a filter
-    on the judgement below it, so a filter such as ``status = 'ok'`` refers
+    on the scores below it, so a filter such as ``status = 'ok'`` refers
     to the bound numbers instead of repeating the whole text parser.
     Returns the widened DataFrame, the parsed columns and the helper names.
     """
@@ -124,7 +124,7 @@ def with_parsed_fields(df: DataFrame, raw: Mapping[str, Column], names,
 def score_columns(type_col: Column, raw: Mapping[str, Column],
                   catalog: tuple[ShapeKind, ...] = BASIC_KINDS,
                   parsed: Mapping[str, ParsedNumber] | None = None) -> Score:
-    """Judge records given their tag and raw (text) dimension columns."""
+    """Score records given their tag and raw (text) dimension columns."""
     names = catalog_fields(catalog)
     if parsed is None:
         parsed = parse_fields(raw, names)

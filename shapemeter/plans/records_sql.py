@@ -66,7 +66,7 @@ def _scored(extended: bool = False) -> str:
 parsed AS (
   SELECT *, {_KIND} AS kind, {numbers} FROM shape_records
 ),
-judged AS (
+checked AS (
   SELECT *, CASE WHEN type IS NULL THEN 'missing_type' {' '.join(branches)}
                  ELSE 'unknown_type' END AS status
   FROM parsed
@@ -74,7 +74,7 @@ judged AS (
 scored AS (
   SELECT *, CASE WHEN status IN ('ok', 'non_positive') THEN CASE kind {' '.join(areas)} END
                  ELSE 0.0 END AS area
-  FROM judged
+  FROM checked
 )"""
 
 
