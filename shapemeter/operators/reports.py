@@ -41,23 +41,49 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def total_area(scored: DataFrame) -> DataFrame:
-    """One row: total area, rows read and rows whose area entered the sum."""
+def measured_total(scored: DataFrame, on_invalid: str = "zero",
+                   require_positive: bool = False) -> DataFrame:
+    """One row: the total area, rows read and rows whose area entered the sum.
+
+    A row counts when its status is ok, or non_positive unless
+    ``require_positive``. Other rows add 0.0 (``on_invalid="zero"``, the
+    project's rule), are left out of ``rows`` too (``"drop"``), or stop the
+    job with an error naming the row's msg_seq and status (``"fail"``); the
+    error is raised inside the aggregation, on the executors.
+    """
+    counted = (F.col("status") == OK) if require_positive \
+        else F.col("status").isin(*COUNTED_STATUSES)
+    if on_invalid == "drop":
+        scored = scored.where(counted)
+    area = F.when(counted, F.col("area"))
+    if on_invalid == "fail":
+        area = area.otherwise(F.raise_error(F.concat(
+            F.lit("cannot measure record msg_seq="), F.col("msg_seq").cast("string"),
+            F.lit(": status "), F.col("status"))).cast("double"))
+    elif on_invalid not in ("zero", "drop"):
+        raise ValueError(f"on_invalid must be zero, drop or fail, not {on_invalid!r}")
     return scored.agg(
-        sum_area().alias("total_area"),
+        F.coalesce(F.sum(area), F.lit(0.0)).alias("total_area"),
         F.count(F.lit(1)).alias("rows"),
-        count_if(F.col("status").isin(*COUNTED_STATUSES)).alias("n_counted"),
+        count_if(counted).alias("n_counted"),
     )
 
 
+def total_area(scored: DataFrame) -> DataFrame:
+    """One row: total area, rows read and rows whose area entered the sum."""
+    return measured_total(scored)
+
+
 def strict_total_area(scored: DataFrame) -> DataFrame:
     """One row: total area of ok records only, with ok and rejected counts."""
-    is_ok = F.col("status") == OK
-    return scored.agg(
-        sum_area(is_ok).alias("total_area"),
-        count_if(is_ok).alias("n_ok"),
-        count_if(~is_ok).alias("n_rejected"),
-    )
+    totals = measured_total(scored, require_positive=True)
+    return totals.select("total_area", F.col("n_counted").alias("n_ok"),
+                         (F.col("rows") - F.col("n_counted")).alias("n_rejected"))
+
+
+def fail_fast_total(scored: DataFrame) -> DataFrame:
+    """One row: the total area, or an error at the first record that cannot be measured."""
+    return measured_total(scored, on_invalid="fail").select("total_area")
 
 
 @F.pandas_udf(T.StringType())

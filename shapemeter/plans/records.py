@@ -7,13 +7,12 @@ a DataFrame; nothing is computed until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shapemeter.operators import quality, reports, versions
 from shapemeter.operators.catalog import (
     BASIC_KINDS, CIRCLE, EXTENDED_KINDS, RECTANGLE, TRIANGLE, ShapeKind, catalog_from_table,
 )
-from shapemeter.operators.scoring import COUNTED_STATUSES, score_records
+from shapemeter.operators.scoring import score_records
 from shapemeter.sources.tables import read_kinds, read_records, read_sources
 
 SCORE_COLUMNS = ("record_id", "msg_seq", "kind", "status", "area")
@@ -51,20 +50,8 @@ def strict_total_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fail_fast_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total area that stops with an error at a record that cannot be measured.
-
-    The error is raised inside the aggregation, on the executors, and names the
-    record's msg_seq and status; no row is returned.
-    """
-    scored = scored_records(spark, data_dir)
-    checked = F.when(
-        ~F.col("status").isin(*COUNTED_STATUSES),
-        F.raise_error(F.concat(
-            F.lit("cannot measure record msg_seq="), F.col("msg_seq").cast("string"),
-            F.lit(": status "), F.col("status"),
-        )).cast("double"),
-    ).otherwise(F.col("area"))
-    return scored.agg(F.coalesce(F.sum(checked), F.lit(0.0)).alias("total_area"))
+    """Total area that stops with an error naming a record that cannot be measured."""
+    return reports.fail_fast_total(scored_records(spark, data_dir))
 
 
 def record_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

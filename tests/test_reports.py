@@ -155,3 +155,20 @@ def test_source_daily_quality_and_kind_mix(spark, data_root):
         for k in ("rectangle", "triangle", "circle"):
             assert math.isclose(getattr(r, f"{k}_share"), (g.kind == k).sum() / len(g))
         assert math.isclose(r.rectangle_share + r.triangle_share + r.circle_share + r.other_share, 1.0)
+
+
+def test_measured_total_options(spark, data_root):
+    from shapemeter.operators.reports import measured_total
+    from shapemeter.operators.scoring import score_records
+
+    s = scored_pdf(f"{data_root}/odd")
+    scored = score_records(spark.read.parquet(f"{data_root}/odd/shape_records.parquet"))
+    counted = s[s.status.isin(["ok", "non_positive"])]
+    ok = s[s.status == "ok"]
+    zero = measured_total(scored).first()
+    assert (zero.rows, zero.n_counted) == (len(s), len(counted))
+    dropped = measured_total(scored, on_invalid="drop", require_positive=True).first()
+    assert dropped.rows == dropped.n_counted == len(ok)
+    assert math.isclose(dropped.total_area, math.fsum(ok.area), rel_tol=1e-12)
+    with pytest.raises(ValueError):
+        measured_total(scored, on_invalid="skip")
