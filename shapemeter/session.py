@@ -44,6 +44,13 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder named by ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/shapemeter/rdd-checkpoints")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a stateful job, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/shapemeter/{job}/{uuid.uuid4().hex}"
