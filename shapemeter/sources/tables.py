@@ -23,15 +23,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table, or one stored as a single row group, is read by one task,
+    and every row-wise step up to the first shuffle (text parsing, scoring)
+    would run on one core. Such an input is small, so one round-robin
+    shuffle is cheap; a large input already has many partitions and is left
+    as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split but untyped shape records: record_id, msg_seq, source_id, type, the six
     dimension texts, event_time and ingested_at."""
-    return read_table(spark, data_dir, RECORDS)
+    return spread(read_table(spark, data_dir, RECORDS))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered JSON Lines: file_name, line_no, line, received_at."""
-    return read_table(spark, data_dir, LINES)
+    return spread(read_table(spark, data_dir, LINES))
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
