@@ -5,6 +5,20 @@ as JSON Lines or as split text fields. This package checks every record,
 computes areas and perimeters, reports totals and data quality, and keeps
 results current in batch, incremental and streaming jobs, all as Spark
 DataFrame plans.
+
+The most used pieces::
+
+    from shapemeter import score_records, scan_lines, parse_number, ShapeKind
 """
 
+from shapemeter.functions.numbers import parse_number
+from shapemeter.operators.catalog import BASIC_KINDS, EXTENDED_KINDS, ShapeKind
+from shapemeter.operators.scoring import score_records
+from shapemeter.sources.json_lines import parse_lines, scan_lines
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "BASIC_KINDS", "EXTENDED_KINDS", "ShapeKind", "parse_lines", "parse_number", "scan_lines",
+    "score_records",
+]
