@@ -1,6 +1,6 @@
 """Totals and grouped reports over scored shape records.
 
-Every report groups with a hash aggregate that combines partial results on the
+Every report groups with an aggregate that combines partial results on the
 map side before the shuffle, so a hot kind, source or file (say a third of all
 rows) costs one pre-aggregated row per partition, not a third of the data in
 one task.
@@ -28,10 +28,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def count_if(cond: Column) -> Column:
+    """Number of rows where ``cond`` holds."""
     return F.count(F.when(cond, F.lit(1)))
 
 
 def sum_area(where: Column | None = None) -> Column:
+    """Sum of ``area`` (over rows where ``where`` holds), 0.0 when there is none."""
     area = F.col("area") if where is None else F.when(where, F.col("area"))
     return F.coalesce(F.sum(area), F.lit(0.0))
 
