@@ -20,6 +20,13 @@ EXTENDED = {
     "hexagon": (("side",), lambda v: 3 * math.sqrt(3) / 2 * v["side"] ** 2),
 }
 
+# The catalog table's seven kinds.
+CATALOG = {
+    **EXTENDED,
+    "parallelogram": (("base", "height"), lambda v: v["base"] * v["height"]),
+    "semicircle": (("radius",), lambda v: math.pi * v["radius"] ** 2 / 2),
+}
+
 
 def to_number(text):
     if text is None:

@@ -6,7 +6,7 @@ import pytest
 from shapemeter.operators.catalog import EXTENDED_KINDS
 from shapemeter.operators.scoring import score_records
 from shapemeter.plans import records as jobs
-from tests.model import BASIC, EXTENDED, close_float, same_float, score
+from tests.model import BASIC, CATALOG, EXTENDED, close_float, same_float, score
 
 COLS = "record_id long, msg_seq long, type string, width string, height string, base string, radius string, side string"
 
@@ -120,3 +120,18 @@ def test_total_area_matches_model(spark, data_root):
     assert strict.n_ok == sum(1 for w in want if w[3] == "ok")
     assert strict.n_ok + strict.n_rejected == len(want)
     assert close_float(strict.total_area, math.fsum(w[4] for w in want if w[3] == "ok"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_custom_catalog_matches_model(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = [tuple(r) for r in jobs.custom_shape_areas(spark, data_dir).collect()]
+    want = model_rows(records_pdf(data_dir), CATALOG)
+    key = lambda t: (t[0], t[1], t[3], str(t[2]))
+    got, want = sorted(got, key=key), sorted(want, key=key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:4] == w[:4], (g, w)
+        assert close_float(g[4], w[4], rel=1e-12), (g, w)
+    kinds = {w[2] for w in want if w[3] in ("ok", "non_positive")}
+    assert {"parallelogram", "semicircle", "square", "hexagon"} <= kinds
