@@ -13,6 +13,7 @@ from shapemeter.operators.catalog import (
     BASIC_KINDS, CIRCLE, EXTENDED_KINDS, RECTANGLE, TRIANGLE, ShapeKind, catalog_from_table,
 )
 from shapemeter.operators.scoring import score_records
+from shapemeter.session import write_table
 from shapemeter.sources.tables import read_kinds, read_records, read_sources
 
 SCORE_COLUMNS = ("record_id", "msg_seq", "kind", "status", "area")
@@ -49,14 +50,27 @@ def strict_total_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.strict_total_area(scored_records(spark, data_dir))
 
 
-def fail_fast_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total area that stops with an error naming a record that cannot be measured."""
-    return reports.fail_fast_total(scored_records(spark, data_dir))
+def fail_fast_total(spark: SparkSession, data_dir: str, *,
+                    output: str | None = None) -> DataFrame:
+    """Total area that stops with an error naming a record that cannot be measured.
 
+    The total is written as a one-row table (to ``output``, or a fresh folder
+    under the shared checkpoint folder); the error stops the write, so a
+    failing run writes and returns nothing.
+    """
+    return write_table(reports.fail_fast_total(scored_records(spark, data_dir)),
+                       "fail_fast_total", output)
 
-def record_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per problem found in a record: reason, field and raw value."""
-    return quality.record_diagnostics(read_records(spark, data_dir))
+
+def record_diagnostics(spark: SparkSession, data_dir: str, *,
+                       output: str | None = None) -> DataFrame:
+    """One row per problem found in a record: reason, field and raw value.
+
+    The diagnostics are written as a Parquet table (to ``output``, or a fresh
+    folder under the shared checkpoint folder) and returned from there.
+    """
+    return write_table(quality.record_diagnostics(read_records(spark, data_dir)),
+                       "record_diagnostics", output)
 
 
 def field_checks(spark: SparkSession, data_dir: str) -> DataFrame:

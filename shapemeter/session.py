@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution (coalesces small
 # shuffles, splits skewed partitions), UTC timestamps, Arrow for the few
@@ -54,3 +54,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a stateful job, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/shapemeter/{job}/{uuid.uuid4().hex}"
+
+
+def write_table(df: DataFrame, job: str, output: str | None = None) -> DataFrame:
+    """Write a job's result as Parquet and return the written table.
+
+    ``output`` defaults to a fresh folder under the shared checkpoint folder.
+    The write commits only when the whole job succeeds, so a job that fails
+    leaves no rows behind.
+    """
+    spark = df.sparkSession
+    path = output or f"{new_run_dir(spark, job)}/{job}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

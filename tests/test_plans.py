@@ -21,11 +21,16 @@ def test_total_area_is_one_scan_and_one_exchange(spark, data_root):
 
 
 def test_scoring_plans_use_no_python(spark, data_root):
+    from shapemeter.operators.lines import line_areas
+
     data_dir = f"{data_root}/sf0.001"
-    for job in (jobs.record_areas, jobs.area_by_type, jobs.latest_record_areas,
-                jobs.record_version_changes, line_jobs.line_areas, line_jobs.file_area_report):
-        text = plan(job(spark, data_dir))
-        assert "EvalPython" not in text, job.__name__
+    lines = spark.read.parquet(f"{data_dir}/shape_lines.parquet")
+    frames = [job(spark, data_dir) for job in (
+        jobs.record_areas, jobs.area_by_type, jobs.latest_record_areas,
+        jobs.record_version_changes, line_jobs.file_area_report)]
+    frames.append(line_areas(lines))
+    for df in frames:
+        assert "EvalPython" not in plan(df)
 
 
 def test_status_filter_stays_above_the_number_binding(spark, data_root):

@@ -69,8 +69,11 @@ def test_review_sample(spark, data_root):
 
 
 def test_fail_fast(spark, data_root, scratch):
+    failed_out = f"{scratch}/failed_total"
     with pytest.raises(Exception, match="msg_seq="):
-        jobs.fail_fast_total(spark, f"{data_root}/sf0.001").collect()
+        jobs.fail_fast_total(spark, f"{data_root}/sf0.001", output=failed_out).collect()
+    import glob
+    assert not glob.glob(f"{failed_out}/*.parquet")
     records = spark.read.parquet(f"{data_root}/sf0.001/shape_records.parquet")
     from shapemeter.operators.scoring import score_records
     clean = score_records(records).where(F.col("status").isin("ok", "non_positive")) \
