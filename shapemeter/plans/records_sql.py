@@ -39,7 +39,8 @@ def _overflow(f: str) -> str:
     return f"isfinite(v_{f}) AND isinf(v_{f} * v_{f})"
 
 
-def _scored(extended: bool = False) -> str:
+def _scored(extended: bool = False, catalog: bool = False) -> str:
+    extended = extended or catalog
     fields = ["width", "height", "base", "radius"] + (["side"] if extended else [])
     numbers = ", ".join(f"{_number(f)} AS v_{f}" for f in fields)
     branches = [
@@ -62,6 +63,16 @@ def _scored(extended: bool = False) -> str:
             "WHEN 'square' THEN v_side * v_side",
             "WHEN 'hexagon' THEN 3 * sqrt(3) / 2 * (v_side * v_side)",
         ]
+    if catalog:
+        radius_error = "WHEN " + _overflow("radius") + " THEN 'math_error'"
+        branches += [
+            f"WHEN kind = 'parallelogram' THEN {_field_status(['base', 'height'])}",
+            f"WHEN kind = 'semicircle' THEN {_field_status(['radius'], radius_error)}",
+        ]
+        areas += [
+            "WHEN 'parallelogram' THEN v_base * v_height",
+            "WHEN 'semicircle' THEN pi() * (v_radius * v_radius) / 2",
+        ]
     return f"""
 parsed AS (
   SELECT *, {_KIND} AS kind, {numbers} FROM shape_records
@@ -85,6 +96,11 @@ RECORD_AREAS_SQL = f"WITH {SCORED} SELECT record_id, msg_seq, kind, status, area
 EXTENDED_SHAPE_AREAS_SQL = (
     f"WITH {_scored(extended=True)} SELECT record_id, msg_seq, kind, status, area FROM scored")
 
+# The seven kinds of the shape_kinds table: the basic three, square, hexagon,
+# parallelogram (base * height) and semicircle (pi * radius ^ 2 / 2).
+CUSTOM_SHAPE_AREAS_SQL = (
+    f"WITH {_scored(catalog=True)} SELECT record_id, msg_seq, kind, status, area FROM scored")
+
 STATUS_TOTALS_SQL = f"""WITH {SCORED}
 SELECT coalesce(sum(area), 0.0) AS total_area, count(*) AS rows,
        count(*) FILTER (WHERE status = 'ok') AS n_ok,
@@ -327,6 +343,7 @@ GROUP BY ALL"""
 ORACLE_SQL = {
     "record_areas": RECORD_AREAS_SQL,
     "extended_shape_areas": EXTENDED_SHAPE_AREAS_SQL,
+    "custom_shape_areas": CUSTOM_SHAPE_AREAS_SQL,
     "total_area": TOTAL_AREA_SQL,
     "strict_total_area": STRICT_TOTAL_AREA_SQL,
     "record_diagnostics": RECORD_DIAGNOSTICS_SQL,
