@@ -339,6 +339,27 @@ FROM scored
 WHERE event_time IS NOT NULL AND kind IN ('rectangle', 'triangle', 'circle')
 GROUP BY ALL"""
 
+SOURCE_DAILY_QUALITY_SQL = f"""WITH {SCORED},
+daily AS (
+  SELECT source_id, {_UTC_DATE.format('ingested_at')} AS ingest_date, count(*) AS rows,
+         count(*) FILTER (WHERE status NOT IN ('ok', 'non_positive')) AS n_failed
+  FROM scored GROUP BY ALL
+),
+shares AS (SELECT *, n_failed / rows AS bad_share FROM daily)
+SELECT *, lag(bad_share) OVER (PARTITION BY source_id ORDER BY ingest_date) AS prev_bad_share,
+       bad_share - lag(bad_share) OVER (PARTITION BY source_id ORDER BY ingest_date)
+         AS bad_share_change
+FROM shares"""
+
+SOURCE_KIND_MIX_SQL = f"""WITH {SCORED}
+SELECT source_id, count(*) AS rows,
+       count(*) FILTER (WHERE kind = 'rectangle') / count(*) AS rectangle_share,
+       count(*) FILTER (WHERE kind = 'triangle') / count(*) AS triangle_share,
+       count(*) FILTER (WHERE kind = 'circle') / count(*) AS circle_share,
+       count(*) FILTER (WHERE kind IS NULL OR kind NOT IN ('rectangle', 'triangle', 'circle'))
+         / count(*) AS other_share
+FROM scored GROUP BY source_id"""
+
 # Jobs whose result these statements give, by job name.
 ORACLE_SQL = {
     "record_areas": RECORD_AREAS_SQL,
@@ -365,6 +386,8 @@ ORACLE_SQL = {
     "top_largest_shapes": TOP_LARGEST_SHAPES_SQL,
     "record_version_changes": RECORD_VERSION_CHANGES_SQL,
     "merge_record_areas": MERGE_RECORD_AREAS_SQL,
+    "source_daily_quality": SOURCE_DAILY_QUALITY_SQL,
+    "source_kind_mix": SOURCE_KIND_MIX_SQL,
     "stream_record_areas": RECORD_AREAS_SQL,
     "running_total_stream": STATUS_TOTALS_SQL,
     "stream_restart_total": STATUS_TOTALS_SQL,
