@@ -59,7 +59,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"give JOB DATA_DIR OUTPUT; JOB is one of: {', '.join(registry)}")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     spark = build_session(f"shapemeter-{args.job}", master=args.master)
-    registry[args.job](spark, args.data_dir).write.mode("overwrite").format(args.format).save(args.output)
+    result = registry[args.job](spark, args.data_dir)
+    result.write.mode("errorifexists").format(args.format).save(args.output)
     logger.info("wrote %s to %s", args.job, args.output)
 
 

@@ -59,11 +59,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def write_table(df: DataFrame, job: str, output: str | None = None) -> DataFrame:
     """Write a job's result as Parquet and return the written table.
 
-    ``output`` defaults to a fresh folder under the shared checkpoint folder.
-    The write commits only when the whole job succeeds, so a job that fails
+    ``output`` defaults to a fresh folder under the shared checkpoint folder;
+    an existing ``output`` is never replaced (the write fails instead). The
+    write commits only when the whole job succeeds, so a job that fails
     leaves no rows behind.
     """
     spark = df.sparkSession
     path = output or f"{new_run_dir(spark, job)}/{job}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
