@@ -43,3 +43,15 @@ def test_status_filter_stays_above_the_number_binding(spark, data_root):
 def test_review_sample_limits_before_the_shuffle(spark, data_root):
     text = plan(jobs.review_sample_by_status(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in text
+
+
+def test_spread_only_touches_scans_with_few_partitions(spark, scratch):
+    from shapemeter.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 10_000, numPartitions=cores * 2)
+    assert spread(many) is many
+    few = spark.range(0, 10_000, numPartitions=1)
+    spread_out = spread(few)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert spread_out.count() == 10_000
