@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shapemeter.llm import exact_dedup, mixing, url_filter
+from shapemeter.llm import exact_dedup, language_id, mixing, tokens, url_filter
 from shapemeter.sources.tables import read_table
 
 
+def _fold(folds: int) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    models = language_id.train_models(docs.where(_fold(4) != 2).select("lang", "text"))
+    return language_id.identify_languages(docs, models).select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score",
+        "bits_per_char", "rejected")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its url."""
     rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and their decoded text."""
+    return tokens.token_digests(read_table(spark, data_dir, "documents"), tokens.read_vocabulary())
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are equal but for white space, and the one that each group keeps."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
