@@ -9,7 +9,6 @@ see a word at a time, so every distinct word of a batch is scored once.
 from __future__ import annotations
 
 import pickle
-import re
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapemeter.llm.batches import sums_by_text, text_slices, words
+from shapemeter.llm.batches import character_grams, letters_of, sums_by_text, text_slices, words
 from shapemeter.llm.columns import text_of
 
 ORDER = 5  # characters in the longest n-gram
@@ -25,34 +24,6 @@ DISCOUNT = 0.75
 SAMPLE_CHARS = 4_000_000  # training text of each language
 UNKNOWN = "und"
 
-_NOT_LETTERS = re.compile(r"[^\w\n]|[\d_]")
-_EDGE = 0x110000  # stands before and after every word; no character has this number
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _letters(distinct: list[str]) -> list[str]:
-    """The words in lower case without anything but letters."""
-    return _NOT_LETTERS.sub("", "\n".join(distinct).lower()).split("\n") if distinct else []
-
-
-def _ngrams(letters: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash of the n-gram ending at each character for every n, length of the longest n-gram
-    inside the word and its edges, number of the word). Words without letters have no characters.
-    """
-    sizes = np.fromiter(map(len, letters), np.int64, len(letters))
-    used = np.flatnonzero(sizes)
-    text = np.frombuffer("".join(letters).encode("utf-32-le", "surrogatepass"), "<u4")
-    lengths = sizes[used] + 2
-    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    codes = np.full(len(place), _EDGE, np.uint64)
-    codes[(place > 0) & (place < np.repeat(lengths, lengths) - 1)] = text
-    grams = np.zeros((ORDER + 1, len(place)), np.uint64)
-    for n in range(1, ORDER + 1):
-        grams[n, 1:] = grams[n - 1, :-1]
-        grams[n] = (grams[n] ^ (codes + np.uint64(n << 32))) * _MIX
-        grams[n] ^= grams[n] >> np.uint64(31)
-    return grams, np.minimum(place + 1, ORDER), np.repeat(used, lengths)
-
 
 class CharacterModel:
     """Interpolated Kneser-Ney probabilities of the characters of words."""
@@ -60,7 +31,7 @@ class CharacterModel:
     def __init__(self, distinct: list[str], counts: np.ndarray):
         met = np.flatnonzero(counts)
         counts = counts[met]
-        grams, reach, word = _ngrams([distinct[i] for i in met])
+        grams, reach, word = character_grams([distinct[i] for i in met], ORDER)
         after = np.flatnonzero(reach > 1)  # the edge before a word is given, not predicted
         keys, parts, contexts, backoffs = [], [], [], []
         for n in range(ORDER, 0, -1):
@@ -112,11 +83,11 @@ class CharacterModel:
 
 def word_bits(models: list[CharacterModel], distinct: list[str]) -> np.ndarray:
     """For every word its predicted characters and the bits that each model takes for them."""
-    letters = _letters(distinct)
+    letters = letters_of(distinct)
     result = np.zeros((len(letters), 1 + len(models)))
     if not any(letters):
         return result
-    grams, reach, word = _ngrams(letters)
+    grams, reach, word = character_grams(letters, ORDER)
     after = np.flatnonzero(reach > 1)
     longest = grams[reach[after], after]
     _, first, inverse = np.unique(longest, return_index=True, return_inverse=True)
@@ -130,7 +101,7 @@ def word_bits(models: list[CharacterModel], distinct: list[str]) -> np.ndarray:
 def _train(group: pd.DataFrame) -> pd.DataFrame:
     """The model of one language's texts, and the most bits per character of nearly all of them."""
     codes, offsets, distinct = words(pa.array(group["text"], pa.string()))
-    letters = _letters(distinct)
+    letters = letters_of(distinct)
     if not any(letters):
         return pd.DataFrame({"lang": [], "limit": [], "model": []})
     tuned = np.arange(len(group)) % 5 == 4  # every fifth text sets the limit, the others the model

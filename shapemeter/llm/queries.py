@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapemeter.llm import exact_dedup, language_id, mixing, tokens, url_filter
+from shapemeter.llm import (
+    exact_dedup, language_id, mixing, near_duplicates, tokens, toxicity, url_filter)
 from shapemeter.sources.tables import read_table
 
 
@@ -28,6 +29,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share most of their five-word sequences."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and their decoded text."""
     return tokens.token_digests(read_table(spark, data_dir, "documents"), tokens.read_vocabulary())
@@ -38,6 +44,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.learn(docs, read_table(spark, data_dir, "labels").where(_fold(5) != 0))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words to take from every document so that sources meet their target weights."""
     return mixing.plan_mixture(read_table(spark, data_dir, "documents")).select(
