@@ -1,3 +1,55 @@
-"""Prepare a training corpus from a table of documents, stage by stage."""
+"""Prepare a training corpus: from a table of documents to token ids.
 
-STAGES = []
+Documents that are toxic leave first, then exact and near copies; what is left
+is mixed to the sources' target weights and encoded. ``run`` writes every
+stage's result to the shared folder, so a stopped run has lost one stage at
+most and each stage reads stored rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shapemeter.llm import exact_dedup, mixing, near_duplicates, tokens, toxicity
+from shapemeter.session import write_table
+from shapemeter.sources.tables import read_table
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    model = toxicity.learn(docs, read_table(spark, data_dir, "labels"))
+    return toxicity.drop_toxic(docs, model)
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return exact_dedup.drop_exact_duplicates(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return mixing.mix_documents(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    coded = tokens.encode_documents(docs, tokens.read_vocabulary())
+    return coded.withColumn("n_tokens", F.size("ids"))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("exact dedup", drop_copies),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("mixing sources", mix_sources),
+    ("BPE encoding", encode),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``; returns (doc_id, ids, n_tokens) in training order."""
+    docs = read_table(spark, data_dir, "documents")
+    for _, stage in STAGES:
+        docs = write_table(stage(spark, docs, data_dir), "corpus")
+    return docs

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shapemeter.session import ensure_checkpoint_dir
+from shapemeter.session import write_table
+
+
+def _shuffled(value: Column, turn: int) -> Column:
+    """Rotate the bits of a long, which puts nodes into another order each turn."""
+    bits = 19 * turn % 64
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -14,25 +20,23 @@ def components(edges: DataFrame) -> DataFrame:
     Every node is merged into the first of its neighbours and itself, the
     graph shrinks to the merged nodes, and so on until no edge is left: a few
     rounds, as each leaves a fraction of the nodes. The order of nodes changes
-    between rounds so that no chain stays long. Only joins and sums over edges
-    run, each round from a checkpoint, and a hub's edges are never gathered.
+    between rounds so that no chain stays long. Every round reads what the last
+    one wrote to the shared folder, and a hub's edges are never gathered.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.where("a <> b").select("a", "b").distinct().checkpoint()
+    edges = write_table(edges.where("a <> b").select("a", "b").distinct(), "components")
     merges = []
     while not edges.isEmpty():
-        turn = F.lit((0x5DEECE66D2545F49 * (len(merges) + 1)) % 2**63 if merges else 0).cast("long")
+        turn = len(merges)
         near = edges.unionAll(edges.select("b", "a"))
-        merged = (near.groupBy("a").agg(F.min(F.col("b").bitwiseXOR(turn)).alias("near"))
-                  .select(F.col("a").alias("node"),
-                          F.least("near", F.col("a").bitwiseXOR(turn)).bitwiseXOR(turn).alias("into"))
-                  .checkpoint())
+        first = F.least(F.min(_shuffled(F.col("b"), turn)), _shuffled(F.col("a"), turn))
+        merged = write_table(near.groupBy("a").agg(first.alias("first")).select(
+            F.col("a").alias("node"), _shuffled(F.col("first"), 64 - turn).alias("into")), "components")
         merges.append(merged)
         for end in ("a", "b"):
             edges = (edges.join(merged, edges[end] == merged["node"])
                      .drop(end, "node").withColumnRenamed("into", end))
-        edges = edges.where("a <> b").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+        edges = write_table(edges.where("a <> b").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "components")
     if not merges:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = merges[-1].select("node", F.col("into").alias("root"))

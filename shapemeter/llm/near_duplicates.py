@@ -1,8 +1,10 @@
 """Find near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 MinHash signatures are cut into bands, and documents that agree on any band
-are candidates. Bands only decide which documents are compared: every pair of
-a connected group of candidates is verified on the full n-gram sets. Large
+are candidates. Each is held against two documents of its band by a bit sketch
+of the signature, which parts those that share a passage only. What stays
+connected is a group, and every pair of a group is verified on the full n-gram
+sets. Large
 groups are compared in pairs of blocks, so that no task holds a whole group,
 and only counts and spanning links leave a task, never all pairs.
 """
@@ -19,13 +21,15 @@ from pyspark.sql import functions as F
 from shapemeter.llm.batches import mix, text_slices, word_hashes, words
 from shapemeter.llm.columns import text_of
 from shapemeter.llm.graph import components
-from shapemeter.session import ensure_checkpoint_dir
+from shapemeter.session import write_table
 
 NGRAM = 5  # words
 SIMILARITY = 0.8
 RECALL = 0.9995  # chance that a pair at the limit of similarity becomes a candidate
 MAX_HASHES = 100
 BLOCK = 256  # documents
+SKETCH_BITS = 6  # of each hash of the signature
+SKETCH_SLACK = 0.3  # how far below the limit the similarity of two sketches may be
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL,
@@ -83,6 +87,7 @@ def _set_keys(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _signatures(similarity: float, recall: float):
     bands, rows = choose_bands(similarity, recall)
+    longs = -(-bands * rows * SKETCH_BITS // 64)
     factors = np.random.default_rng(5).integers(1, 2**63, bands * rows, dtype=np.uint64) * 2 + 1
 
     def sign(batches):
@@ -92,18 +97,25 @@ def _signatures(similarity: float, recall: float):
             starts = offsets[:-1][some]
             keys = np.zeros(len(some), np.int64)
             band = np.zeros((int(some.sum()), bands), np.uint64)
+            bits = np.zeros((len(starts), longs * 64), np.uint8)
             if some.any():
                 keys[some] = _set_keys(sets, np.append(starts, len(sets)))
                 for b in range(bands):
                     value = np.full(len(starts), b, np.uint64)
-                    for factor in factors[b * rows:(b + 1) * rows]:
-                        value = mix(value, np.minimum.reduceat(sets * factor, starts))
+                    for i in range(b * rows, (b + 1) * rows):
+                        least = np.minimum.reduceat(sets * factors[i], starts)
+                        value = mix(value, least)
+                        place = np.arange(SKETCH_BITS, dtype=np.uint64)
+                        bits[:, i * SKETCH_BITS:(i + 1) * SKETCH_BITS] = (
+                            mix(least, least)[:, None] >> place) & np.uint64(1)
                     band[:, b] = value
-            ends = np.concatenate([[0], np.cumsum(some)]) * bands
+            ends = np.concatenate([[0], np.cumsum(some)])
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "node": pa.array(keys, mask=~some),
-                "bands": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                  pa.array(band.ravel().view(np.int64)))})
+                "bands": pa.ListArray.from_arrays(pa.array(ends * bands, pa.int32()),
+                                                  pa.array(band.ravel().view(np.int64))),
+                "sketch": pa.ListArray.from_arrays(pa.array(ends * longs, pa.int32()), pa.array(
+                    np.packbits(bits, axis=1).ravel().view(np.int64)))})
     return sign
 
 
@@ -174,19 +186,34 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
     Columns: doc_id, class_id, class_size, n_links.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    def written(table: DataFrame) -> DataFrame:
+        return write_table(table, "near-duplicates")
+
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"),
                         text_of(docs, text_column).alias("text"))
-    signed = texts.mapInArrow(_signatures(similarity, recall),
-                              "doc_id long, node long, bands array<long>").checkpoint()
-    nodes = (signed.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint())
+    signed = written(texts.mapInArrow(
+        _signatures(similarity, recall),
+        "doc_id long, node long, bands array<long>, sketch array<long>"))
+    nodes = written(signed.where("node is not null").groupBy("node")
+                    .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")))
     bands = (signed.join(nodes, "node").where(signed["doc_id"].eqNullSafe(F.col("first")))
              .select("node", F.explode("bands").alias("band")).distinct())
-    hubs = (bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-            .where("hub <> other").select("band", "hub").checkpoint())
-    groups = components(bands.join(hubs, "band").select(F.col("hub").alias("a"),
-                                                        F.col("node").alias("b"))).checkpoint()
+    # Two hubs of each band, other ones in every band: the first and last in an order of its own.
+    place = F.col("node").bitwiseXOR(F.col("band"))
+    hubs = (bands.groupBy("band").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+            .where("low <> high")
+            .select("band", F.explode(F.array(F.col("low").bitwiseXOR(F.col("band")),
+                                              F.col("high").bitwiseXOR(F.col("band")))).alias("hub")))
+    sketches = signed.join(nodes, "node").where(signed["doc_id"].eqNullSafe(F.col("first"))).select(
+        "node", "sketch")
+    total = math.prod(choose_bands(similarity, recall)) * SKETCH_BITS
+    apart = F.aggregate(F.zip_with("sketch", "hub_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda all_, n: all_ + n)
+    near = (bands.join(hubs, "band").where("hub <> node").select("node", "hub").distinct()
+            .join(sketches, "node")
+            .join(sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
+            .where(1 - 2 * apart / total >= similarity - SKETCH_SLACK))
+    groups = written(components(near.select(F.col("hub").alias("a"), F.col("node").alias("b"))))
     # The group's blocks, and the pairs of blocks that each document takes part in.
     sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = (groups.join(sizes, "root").join(nodes, "node")
@@ -214,20 +241,27 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
                                            F.greatest("own", "other").alias("j")))
               .select(F.xxhash64("task").alias("task"),
                       "node", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "copies", "grams"))
-    compared = (paired.repartition("task").sortWithinPartitions("task", "node")
-                .mapInArrow(_compare(similarity), "a long, b long, links long").checkpoint())
+    compared = written(paired.repartition("task").sortWithinPartitions("task", "node")
+                       .mapInArrow(_compare(similarity), "a long, b long, links long"))
     linked = compared.groupBy("a").agg(F.sum("links").alias("links"))
     classes = components(compared.select("a", "b"))
-    named = (nodes.join(linked, nodes["node"] == linked["a"], "left")
-             .join(classes.withColumnRenamed("node", "__node"),
-                   nodes["node"] == F.col("__node"), "left")
-             .select("node", "first", "copies", F.coalesce("root", "node").alias("root"),
-                     (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-             .checkpoint())
+    named = written(
+        nodes.join(linked, nodes["node"] == linked["a"], "left")
+        .join(classes.withColumnRenamed("node", "__node"), nodes["node"] == F.col("__node"), "left")
+        .select("node", "first", "copies", F.coalesce("root", "node").alias("root"),
+                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     whole = named.groupBy("root").agg(F.min("first").alias("class_id"),
                                       F.sum("copies").alias("class_size"))
-    labels = named.join(whole, "root").select("node", "class_id", "class_size", "n_links").checkpoint()
+    labels = written(named.join(whole, "root").select("node", "class_id", "class_size", "n_links"))
     return (signed.select("doc_id", "node").join(labels, "node", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("class_size", F.lit(1)).alias("class_size"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
+    """The document that names each near-duplicate class, with all its columns."""
+    keep = (near_duplicates(docs, similarity, id_column=id_column, text_column=text_column)
+            .where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__keep")))
+    return docs.join(keep, docs[id_column].cast("long").eqNullSafe(F.col("__keep")), "left_semi")

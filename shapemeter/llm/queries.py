@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapemeter.llm import (
-    exact_dedup, language_id, mixing, near_duplicates, tokens, toxicity, url_filter)
+    exact_dedup, language_id, mixing, near_duplicates, substring_dedup, tokens, toxicity, url_filter,
+    vector_search)
 from shapemeter.sources.tables import read_table
 
 
@@ -57,3 +58,15 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words to take from every document so that sources meet their target weights."""
     return mixing.plan_mixture(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "position")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages that occur more than once, as counts and a digest."""
+    left = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

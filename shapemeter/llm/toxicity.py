@@ -206,3 +206,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"),
                         text_of(docs, text_column).alias("text"))
     return texts.mapInArrow(score, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.5,
+               text_column: str = "text") -> DataFrame:
+    """The rows whose text scores below ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches):
+        for batch in text_slices(batches, text_column, chars=2_000_000):
+            if shared.value:
+                scores = shared.value.scores(batch.column(text_column))
+                batch = batch.filter(pa.array(scores < threshold))
+            yield batch
+
+    return docs.mapInArrow(keep, docs.schema)
