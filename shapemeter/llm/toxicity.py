@@ -182,7 +182,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS,
 
     sample = F.broadcast(some(0).unionAll(some(1)))
     rows = (docs.join(sample, docs[id_column] == F.col("__labelled"))
-            .select(docs[text_column].alias("text"), "toxic").groupBy(F.lit(1))
+            .select(docs[text_column].alias("text"), "toxic").groupBy(F.lit("sample"))
             .applyInPandas(_train, "model binary").collect())
     return pickle.loads(rows[0].model) if rows else None
 
