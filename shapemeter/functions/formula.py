@@ -53,7 +53,7 @@ class BinOp:
 
 Node = Union[Num, Name, Sqrt, BinOp]
 
-_TOKEN = re.compile(r"\s*(?:(\d+\.?\d*|\.\d+)|([A-Za-z_][A-Za-z_0-9]*)|(\S))")
+_TOKEN = re.compile(r"\s*(?:([0-9]+\.?[0-9]*|\.[0-9]+)|([A-Za-z_][A-Za-z_0-9]*)|(\S))")
 
 
 def _tokens(text: str) -> list[tuple[str, str]]:

@@ -48,12 +48,12 @@ _DIGITS = r"[0-9](?:_?[0-9])*"
 # Numeric text once trimmed and folded to ASCII digits.
 NUMBER_PATTERN = (
     rf"^[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
-    r"|(?i:nan|inf|infinity))$"
+    r"|(?i:nan|inf|infinity))\z"
 )
 # Digits with an optional fraction and nothing else: numeric as they stand.
-PLAIN_NUMBER_PATTERN = r"^[0-9]+(?:\.[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[0-9]+(?:\.[0-9]+)?\z"
 # Underscores, and a sign before nan, which Spark's cast does not take.
-_CAST_CLEANUP = r"(?i)^[+-](?=nan$)|_"
+_CAST_CLEANUP = r"(?i)^[+-](?=nan\z)|_"
 
 
 class ParsedNumber(NamedTuple):

@@ -17,10 +17,6 @@ from shapemeter.functions.formula import FormulaError, Node, check_formula, pars
 # Dimension columns a shape record may carry.
 DIMENSION_FIELDS = ("width", "height", "base", "radius", "diameter", "side")
 
-# A catalog becomes one CASE branch per kind inside every scoring expression,
-# so its size is bounded; larger catalogs are refused rather than planned.
-MAX_CATALOG_KINDS = 500
-
 
 @dataclass(frozen=True)
 class ShapeKind:
@@ -74,14 +70,10 @@ def catalog_fields(catalog: tuple[ShapeKind, ...]) -> tuple[str, ...]:
 def catalog_from_table(kinds: DataFrame) -> tuple[ShapeKind, ...]:
     """Load a catalog table into ShapeKind values.
 
-    The table is small configuration; its size is checked before it is
-    brought to the driver, and a kind listed twice is refused.
+    The table is configuration of fixed size and is read by the driver; a kind
+    listed twice is refused.
     """
-    rows = kinds.select("kind", "fields", "area_expr", "perimeter_expr").limit(
-        MAX_CATALOG_KINDS + 1
-    ).collect()
-    if len(rows) > MAX_CATALOG_KINDS:
-        raise ValueError(f"shape catalog has more than {MAX_CATALOG_KINDS} kinds")
+    rows = kinds.select("kind", "fields", "area_expr", "perimeter_expr").collect()
     out: list[ShapeKind] = []
     names: set[str] = set()
     for r in rows:

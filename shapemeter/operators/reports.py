@@ -212,17 +212,17 @@ def area_quantiles(scored: DataFrame, accuracy: int = 1_000) -> DataFrame:
     )
 
 
-def distinct_records_by_source(records: DataFrame, rsd: float = 0.007) -> DataFrame:
-    """Per source (null as one group): exact rows and a HyperLogLog++ estimate of distinct record ids.
+def distinct_records_by_source(records: DataFrame, log_buckets: int = 16) -> DataFrame:
+    """Per source (null as one group): exact rows and a sketch's estimate of distinct record ids.
 
-    ``rsd=0.007`` sizes each sketch at 2^15 registers (a relative standard
-    error near 0.6%, so 2% is over three standard errors; small groups are
-    counted almost exactly) while a sketch stays near 25 KB per group and
-    partition. Only sketches cross the shuffle.
+    A HyperLogLog sketch of 2^16 buckets has a standard error near 0.4%, and
+    counts small groups exactly from their list of hashes. Only sketches cross
+    the shuffle.
     """
     return records.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("record_id", rsd).alias("distinct_records"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("record_id", log_buckets)), F.lit(0))
+        .alias("distinct_records"),
     )
 
 

@@ -12,10 +12,8 @@ def test_total_area_is_one_scan_and_one_exchange(spark, data_root):
     text = plan(jobs.total_area(spark, f"{data_root}/sf0.001"))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "ExistingRDD" not in text
-    # A small input is first spread round-robin over the cores; besides that,
-    # only the final single-partition exchange of the partial sums remains.
-    exchanges = [line for line in text.split("\n")
-                 if "Exchange" in line and "RoundRobinPartitioning" not in line]
+    # Only the final single-partition exchange of the partial sums.
+    exchanges = [line for line in text.split("\n") if "Exchange" in line]
     assert len(exchanges) <= 1
     assert "diameter" not in text.split("ReadSchema")[1].split("\n")[0]
 
@@ -43,15 +41,3 @@ def test_status_filter_stays_above_the_number_binding(spark, data_root):
 def test_review_sample_limits_before_the_shuffle(spark, data_root):
     text = plan(jobs.review_sample_by_status(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in text
-
-
-def test_spread_only_touches_scans_with_few_partitions(spark, scratch):
-    from shapemeter.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 10_000, numPartitions=cores * 2)
-    assert spread(many) is many
-    few = spark.range(0, 10_000, numPartitions=1)
-    spread_out = spread(few)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert spread_out.count() == 10_000

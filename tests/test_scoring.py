@@ -12,12 +12,14 @@ COLS = "record_id long, msg_seq long, type string, width string, height string,
 
 # Rows made up for the test, one per rule; (type, width, height, base, radius, side, status, area).
 CASES = [
-    ("rectangle", "5", "10", None, None, None, "ok", 50.0),
-    ("circle", None, None, None, None, None, "missing_field", 0.0),
-    ("triangle", None, "3", "2", None, None, "ok", 3.0),
-    ("circle", None, None, None, "4", None, "ok", math.pi * 16),
-    ("triangle", None, "3", "0", None, None, "non_positive", 0.0),
-    ("square", "5", "5", None, None, None, "unknown_type", 0.0),
+    ("rectangle", "1.25", "8", None, None, None, "ok", 10.0),
+    ("circle", None, None, "9", None, "9", "missing_field", 0.0),
+    ("triangle", None, "11", "4", None, None, "ok", 22.0),
+    ("circle", None, None, None, "0.5", None, "ok", math.pi / 4),
+    ("rectangle", "0", "6", None, None, None, "non_positive", 0.0),
+    ("hexagon", None, None, None, None, "3", "unknown_type", 0.0),
+    ("circle", None, None, None, "3\u2028", None, "ok", math.pi * 9),
+    ("circle", None, None, None, "3\x85", None, "ok", math.pi * 9),
     ("CIRCLE", None, None, None, "2", None, "ok", math.pi * 4),
     ("triangle", None, " 2.5 ", "6", None, None, "ok", 7.5),
     ("rectangle", "-2", "4", None, None, None, "non_positive", -8.0),
