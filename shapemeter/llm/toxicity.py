@@ -118,12 +118,21 @@ class ToxicityModel:
         rng = np.random.default_rng(seed)
         classes = [np.flatnonzero((sizes > 0) & (toxic == c)) for c in (False, True)]
 
+        # A toxic text may be so in one place only, so windows are drawn around each text's
+        # most telling word, and from other texts every second one is drawn anywhere.
+        signs = inputs[:, :-1].sum(1)[codes]
+        telling = np.array([signs[a:b].argmax() if b > a else 0
+                            for a, b in zip(offsets[:-1], offsets[1:])])
+
         def draw():
             chosen = np.concatenate([rng.choice(c, _BATCH // 2) for c in classes])
             lengths = np.minimum(sizes[chosen], WINDOW)
             chosen = chosen[np.argsort(-lengths, kind="stable")]
             lengths = np.minimum(sizes[chosen], WINDOW)
-            starts = offsets[chosen] + rng.integers(0, sizes[chosen] - lengths + 1)
+            last = sizes[chosen] - lengths
+            around = np.clip(telling[chosen] - rng.integers(0, lengths), 0, last)
+            anywhere = ~toxic[chosen] & (rng.random(len(chosen)) < 0.5)
+            starts = offsets[chosen] + np.where(anywhere, rng.integers(0, last + 1), around)
             return _stack(inputs, codes, starts, lengths), lengths, toxic[chosen].astype(np.float32)
 
         self.network.fit(draw, TRAINING_STEPS)
