@@ -44,14 +44,15 @@ def utc_date(ts: Column) -> Column:
 
 
 def measured_total(scored: DataFrame, on_invalid: str = "zero",
-                   require_positive: bool = False) -> DataFrame:
+                   require_positive: bool = False,
+                   named_by: tuple[str, ...] = ("msg_seq",)) -> DataFrame:
     """One row: the total area, rows read and rows whose area entered the sum.
 
     A row counts when its status is ok, or non_positive unless
     ``require_positive``. Other rows add 0.0 (``on_invalid="zero"``, the
     project's rule), are left out of ``rows`` too (``"drop"``), or stop the
-    job with an error naming the row's msg_seq and status (``"fail"``); the
-    error is raised inside the aggregation, on the executors.
+    job with an error naming the row's ``named_by`` columns and status
+    (``"fail"``); the error is raised inside the aggregation, on the executors.
     """
     counted = (F.col("status") == OK) if require_positive \
         else F.col("status").isin(*COUNTED_STATUSES)
@@ -60,7 +61,8 @@ def measured_total(scored: DataFrame, on_invalid: str = "zero",
     area = F.when(counted, F.col("area"))
     if on_invalid == "fail":
         area = area.otherwise(F.raise_error(F.concat(
-            F.lit("cannot measure record msg_seq="), F.col("msg_seq").cast("string"),
+            F.lit("cannot measure record "),
+            F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in named_by]),
             F.lit(": status "), F.col("status"))).cast("double"))
     elif on_invalid not in ("zero", "drop"):
         raise ValueError(f"on_invalid must be zero, drop or fail, not {on_invalid!r}")
@@ -109,6 +111,18 @@ def total_area_report(scored_lines: DataFrame) -> DataFrame:
     return totals.select("total_area", format_report(F.col("total_area")).alias("report"))
 
 
+def measured_report(scored_lines: DataFrame, on_invalid: str = "zero",
+                    require_positive: bool = False) -> DataFrame:
+    """One row: non-blank lines, lines counted, their total area and its report line.
+
+    The choices are those of ``measured_total``; an error names the line's
+    file, number and status.
+    """
+    totals = measured_total(scored_lines, on_invalid, require_positive, ("file_name", "line_no"))
+    return totals.select(F.col("rows").alias("lines"), "n_counted", "total_area",
+                         format_report(F.col("total_area")).alias("report"))
+
+
 def area_by_type(scored: DataFrame) -> DataFrame:
     """Per kind (null kind included): counts by outcome, total area and mean ok area."""
     is_ok = F.col("status") == OK
@@ -291,6 +305,32 @@ def orphan_source_records(scored: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
+def silent_sources(records: DataFrame, sources: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which an active source delivered nothing.
+
+    Days run from the first to the last UTC ingest date of all records, and
+    for each source from its creation on. Records are reduced to one row per
+    source and day first; only the first and last day come to the driver.
+    """
+    delivered = records.select("source_id", utc_date(F.col("ingested_at")).alias("day")).distinct()
+    period = delivered.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    first, last = (F.lit(period[c]).cast("date") for c in ("first", "last"))
+    start = F.greatest(first, utc_date(F.col("created_at")))
+    expected = (sources.where(F.col("active") & (start <= last))
+                .select("source_id", "source_name", F.explode(F.sequence(start, last)).alias("day")))
+    silent = expected.join(delivered, ["source_id", "day"], "left_anti")
+    # Days of one run keep the same distance to their rank.
+    rank = F.row_number().over(Window.partitionBy("source_id").orderBy("day"))
+    return (
+        silent.withColumn("__run", F.date_sub("day", rank))
+        .groupBy("source_id", "source_name", "__run")
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+             F.count(F.lit(1)).cast("int").alias("days"))
+        .select("source_id", "source_name", "first_day", "last_day", "days",
+                (F.col("last_day") == last).alias("ongoing"))
+    )
+
+
 def source_daily_quality(scored: DataFrame) -> DataFrame:
     """Per source and UTC ingest date: rows, failed rows, bad share and its change from the
     source's previous ingest date, to alert on a sender whose feed degrades.

@@ -13,11 +13,12 @@ window over the record would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapemeter.operators.catalog import BASIC_KINDS, DIMENSION_FIELDS, ShapeKind, catalog_fields
-from shapemeter.operators.scoring import score_columns, with_parsed_fields
+from shapemeter.operators.reports import count_if, sum_area, utc_date
+from shapemeter.operators.scoring import score_columns, score_records, with_parsed_fields
 
 RAW_RECORD_FIELDS = ("type",) + DIMENSION_FIELDS
 
@@ -86,6 +87,31 @@ def version_changes(records: DataFrame, catalog: tuple[ShapeKind, ...] = BASIC_K
     return out.withColumn("changed", ~same)
 
 
+def daily_restatement(records: DataFrame, catalog: tuple[ShapeKind, ...] = BASIC_KINDS) -> DataFrame:
+    """Per UTC measurement date: records and area as known when the day ended, and as known now.
+
+    What is known of a record at the end of a day is the last version
+    received by then, so only the last version of each record and ingest day
+    is kept, and it holds until the record's next ingest day.
+    """
+    day = utc_date(F.col("ingested_at"))
+    last = (records.groupBy("record_id", day.alias("from_day"))
+            .agg(F.max(_version_struct(records, ("event_time", *RAW_RECORD_FIELDS))).alias("v")))
+    until = F.lead("from_day").over(Window.partitionBy("record_id").orderBy("from_day"))
+    held = last.withColumn("until", until).select(
+        "from_day", "until", "v.*", utc_date(F.col("v.event_time")).alias("event_date"))
+    current = F.col("until").isNull()
+    reported = (F.col("from_day") <= F.col("event_date")) & (current | (F.col("event_date") < F.col("until")))
+    flagged = held.withColumns({"current": current, "reported": reported}).where(
+        F.col("event_date").isNotNull() & (F.col("current") | F.col("reported")))
+    return score_records(flagged, catalog).groupBy("event_date").agg(
+        count_if(F.col("reported")).alias("reported_records"),
+        sum_area(F.col("reported")).alias("reported_area"),
+        count_if(F.col("current")).alias("current_records"),
+        sum_area(F.col("current")).alias("current_area"),
+    )
+
+
 def repeated_deliveries(records: DataFrame) -> DataFrame:
     """Messages delivered more than once, with their copy count."""
     return (

@@ -6,6 +6,8 @@ a DataFrame; nothing is computed until the caller acts on it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shapemeter.operators import quality, reports, versions
@@ -14,7 +16,11 @@ from shapemeter.operators.catalog import (
 )
 from shapemeter.operators.scoring import score_records
 from shapemeter.session import write_table
-from shapemeter.sources.tables import read_kinds, read_records, read_sources
+from shapemeter.sources.tables import (
+    TAG_ALIASES, read_kinds, read_records, read_sources, read_table,
+)
+
+logger = logging.getLogger("shapemeter")
 
 SCORE_COLUMNS = ("record_id", "msg_seq", "kind", "status", "area")
 
@@ -187,3 +193,27 @@ def source_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_kind_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source: share of rectangles, triangles, circles and other tags among its records."""
     return reports.source_kind_mix(scored_records(spark, data_dir))
+
+
+def silent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days on which an active source delivered no records."""
+    return reports.silent_sources(read_records(spark, data_dir), read_sources(spark, data_dir))
+
+
+def daily_area_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measurement date: records and area as known when the day ended, and as known now."""
+    return versions.daily_restatement(read_records(spark, data_dir))
+
+
+def rescored_with_tag_aliases(spark: SparkSession, data_dir: str, *,
+                              output: str | None = None) -> DataFrame:
+    """Records scored after mapping reviewed tag aliases; the area recovered goes to the job log.
+
+    Written as a Parquet table, like ``record_diagnostics``.
+    """
+    aliases = read_table(spark, data_dir, TAG_ALIASES)
+    rescored = write_table(quality.rescore_with_aliases(read_records(spark, data_dir), aliases),
+                           "rescored_with_tag_aliases", output)
+    recovered = rescored.where("mapped").agg(reports.sum_area().alias("area")).first()
+    logger.info("Area recovered by tag aliases: %s", recovered.area)
+    return rescored

@@ -4,7 +4,7 @@
 
 JOB is one of the names listed by ``python -m shapemeter.run --list``. The
 result is written to OUTPUT (Parquet by default, or any format Spark's
-writer knows), replacing what is there. Stateful jobs keep their state under
+writer knows); an existing OUTPUT is never replaced. Stateful jobs keep their state under
 ``spark.checkpoint.dir``.
 """
 

@@ -13,6 +13,7 @@ RECORDS = "shape_records"
 LINES = "shape_lines"
 SOURCES = "shape_sources"
 KINDS = "shape_kinds"
+TAG_ALIASES = "shape_tag_aliases"
 
 
 def table_path(data_dir: str, name: str) -> str:
