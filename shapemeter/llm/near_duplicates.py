@@ -1,12 +1,12 @@
 """Find near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 MinHash signatures are cut into bands, and documents that agree on any band
-are candidates. Each is held against two documents of its band by a bit sketch
-of the signature, which parts those that share a passage only. What stays
+are candidates. All pairs of a band are compared by bit sketches of their
+signatures, which part documents that share a passage only. What stays
 connected is a group, and every pair of a group is verified on the full n-gram
-sets. Large
-groups are compared in pairs of blocks, so that no task holds a whole group,
-and only counts and spanning links leave a task, never all pairs.
+sets. Large bands and groups are compared in pairs of blocks, so that no task
+holds a whole one, and only counts and spanning links leave a task, never all
+pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapemeter.llm.batches import mix, text_slices, word_hashes, words
@@ -32,6 +32,10 @@ SKETCH_BITS = 6  # of each hash of the signature
 SKETCH_SLACK = 0.3  # how far below the limit the similarity of two sketches may be
 
 
+def _row_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
+    return F.xxhash64(docs[id_column].cast("long"), text_of(docs, text_column))
+
+
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL,
                  max_hashes: int = MAX_HASHES) -> tuple[int, int]:
     """(bands, rows): the longest rows, which give the fewest false candidates, whose bands
@@ -111,7 +115,8 @@ def _signatures(similarity: float, recall: float):
                     band[:, b] = value
             ends = np.concatenate([[0], np.cumsum(some)])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "node": pa.array(keys, mask=~some),
+                "doc_id": batch.column("doc_id"), "key": batch.column("key"),
+                "node": pa.array(keys, mask=~some),
                 "bands": pa.ListArray.from_arrays(pa.array(ends * bands, pa.int32()),
                                                   pa.array(band.ravel().view(np.int64))),
                 "sketch": pa.ListArray.from_arrays(pa.array(ends * longs, pa.int32()), pa.array(
@@ -119,6 +124,60 @@ def _signatures(similarity: float, recall: float):
     return sign
 
 
+def _link_sketches(most: int):
+    """Link the documents of each task whose sketches differ in ``most`` bits at most."""
+    def links(parts):
+        table = pa.Table.from_batches(parts).combine_chunks()
+        task, node = (table[c].to_numpy() for c in ("task", "node"))
+        sketch = table["sketch"].combine_chunks().flatten().to_numpy().reshape(len(task), -1)
+        root = np.arange(len(task))
+        at, step = root, 1
+        while True:  # every row meets the next row of its task, then the one after, and so on
+            at = at[at + step < len(task)]
+            at = at[task[at + step] == task[at]]
+            if not len(at):
+                break
+            differ = np.bitwise_count((sketch[at] ^ sketch[at + step]).view(np.uint64)).sum(1)
+            a = at[differ <= most]
+            b = a + step
+            while len(a):  # join the two trees of each link at their lower root
+                low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+                apart = low < high
+                a, b = a[apart], b[apart]
+                np.minimum.at(root, high[apart], low[apart])
+                while (root[root] != root).any():
+                    root = root[root]
+            step += 1
+        linked = root < np.arange(len(root))
+        return pa.RecordBatch.from_pydict({"a": node[root[linked]], "b": node[linked]})
+
+    def link(batches):
+        waiting: list = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            task = batch.column("task").to_numpy()
+            last = int(np.searchsorted(task, task[-1]))  # this task may go on in the next batch
+            if last:
+                yield links([*waiting, batch.slice(0, last)])
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield links(waiting)
+    return link
+
+
+def _deal(members: DataFrame, group: str) -> DataFrame:
+    """Add the ``task`` of each pair of blocks that a member takes part in, and its ``side`` there.
+
+    ``members`` has the number of ``blocks`` of its group; a pair of a block with itself has side 0.
+    """
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
+    return (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("task", F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
+            .withColumn("side", F.signum(own - other).cast("int")).drop("blocks", "other"))
+
+
 def _compare(similarity: float):
     """Compare the documents of each group, which arrive sorted by group."""
     def links(ids, sides, copies, sets):
@@ -164,83 +223,61 @@ def _compare(similarity: float):
                     yield result()
                     waiting = []
                 current = task
+                if waiting and waiting[-1][0] == node:  # a repeated row
+                    continue
                 waiting.append((node, side, copies, flat[ends[i]:ends[i + 1]].copy()))
         if waiting:
             yield result()
     return compare
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its near-duplicate class and how many documents it is similar to.
-
-    Two documents are linked if the Jaccard similarity of their sets of
-    five-word sequences is at least ``similarity``; words are separated by
-    ASCII white space and otherwise compared as they are. A class holds all
-    documents connected by links and is named by its smallest doc_id.
-    Documents with equal sets are one node of the graph, so copies are not
-    compared with each other, but they count as links. Texts of fewer than
-    five words are linked to those with the same words; texts without words
-    and null texts have no links and are classes of their own. Repeated rows
-    count as copies, null ids keep their row; other columns are never read.
-
-    Columns: doc_id, class_id, class_size, n_links.
-    """
+def _classes(docs: DataFrame, similarity: float, recall: float, id_column: str,
+             text_column: str) -> DataFrame:
+    """The rows of :func:`near_duplicates` with the ``key`` of each row's id and text, and the
+    ``root`` of its class, which is null for texts without words."""
     def written(table: DataFrame) -> DataFrame:
         return write_table(table, "near-duplicates")
 
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"),
-                        text_of(docs, text_column).alias("text"))
+                        text_of(docs, text_column).alias("text"),
+                        _row_key(docs, id_column, text_column).alias("key"))
     signed = written(texts.mapInArrow(
         _signatures(similarity, recall),
-        "doc_id long, node long, bands array<long>, sketch array<long>"))
+        "doc_id long, key long, node long, bands array<long>, sketch array<long>"))
+    # Documents with equal sets have equal bands and sketches; any of them stands for all.
     nodes = written(signed.where("node is not null").groupBy("node")
-                    .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")))
-    bands = (signed.join(nodes, "node").where(signed["doc_id"].eqNullSafe(F.col("first")))
-             .select("node", F.explode("bands").alias("band")).distinct())
-    # Two hubs of each band, other ones in every band: the first and last in an order of its own.
-    place = F.col("node").bitwiseXOR(F.col("band"))
-    hubs = (bands.groupBy("band").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-            .where("low <> high")
-            .select("band", F.explode(F.array(F.col("low").bitwiseXOR(F.col("band")),
-                                              F.col("high").bitwiseXOR(F.col("band")))).alias("hub")))
-    sketches = signed.join(nodes, "node").where(signed["doc_id"].eqNullSafe(F.col("first"))).select(
-        "node", "sketch")
+                    .agg(F.min("doc_id").alias("first"), F.min("key").alias("key"),
+                         F.count(F.lit(1)).alias("copies"),
+                         F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")
+    bands = nodes.select("node", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(blocks, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     total = math.prod(choose_bands(similarity, recall)) * SKETCH_BITS
-    apart = F.aggregate(F.zip_with("sketch", "hub_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                        F.lit(0), lambda all_, n: all_ + n)
-    near = (bands.join(hubs, "band").where("hub <> node").select("node", "hub").distinct()
-            .join(sketches, "node")
-            .join(sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-            .where(1 - 2 * apart / total >= similarity - SKETCH_SLACK))
-    groups = written(components(near.select(F.col("hub").alias("a"), F.col("node").alias("b"))))
-    # The group's blocks, and the pairs of blocks that each document takes part in.
-    sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = (groups.join(sizes, "root").join(nodes, "node")
-               .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-               .select("node", "first", "copies", "root", "blocks", "own"))
+    most = math.floor(total * (1 - similarity + SKETCH_SLACK) / 2 + 1e-6)
+    near = (_deal(bands.join(shared, "band").join(nodes.select("node", "sketch"), "node"), "band")
+            .select("task", "node", "sketch").repartition("task").sortWithinPartitions("task", "node")
+            .mapInArrow(_link_sketches(most), "a long, b long"))
+    groups = written(components(near))
+    members = (groups.join(groups.groupBy("root").agg(blocks), "root")
+               .join(nodes.select("node", "key", "copies"), "node"))
 
     def sets(batches):
         for batch in text_slices(batches, chars=2_000_000):
             grams, offsets = _ngram_sets(batch.column("text"))
             keys = _set_keys(grams, offsets)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("node", "copies", "root", "blocks", "own")),
+                [*(batch.column(c) for c in ("node", "copies", "root", "blocks")),
                  pa.array(keys), pa.ListArray.from_arrays(
                      pa.array(offsets, pa.int32()), pa.array(grams.view(np.int64)))],
-                names=["node", "copies", "root", "blocks", "own", "found", "grams"])
+                names=["node", "copies", "root", "blocks", "found", "grams"])
 
-    candidates = (texts.join(members, texts["doc_id"].eqNullSafe(members["first"]))
+    candidates = (texts.join(members, "key")
                   .where("text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-                  .select("text", "node", "copies", "root", "blocks", "own")
-                  .mapInArrow(sets, "node long, copies long, root long, blocks long, own long, "
+                  .select("text", "node", "copies", "root", "blocks")
+                  .mapInArrow(sets, "node long, copies long, root long, blocks long, "
                                     "found long, grams array<long>")
                   .where("found = node"))
-    paired = (candidates.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("task", F.struct("root", F.least("own", "other").alias("i"),
-                                           F.greatest("own", "other").alias("j")))
-              .select(F.xxhash64("task").alias("task"),
-                      "node", F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "copies", "grams"))
+    paired = _deal(candidates, "root").select("task", "node", "side", "copies", "grams")
     compared = written(paired.repartition("task").sortWithinPartitions("task", "node")
                        .mapInArrow(_compare(similarity), "a long, b long, links long"))
     linked = compared.groupBy("a").agg(F.sum("links").alias("links"))
@@ -252,16 +289,40 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
                 (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     whole = named.groupBy("root").agg(F.min("first").alias("class_id"),
                                       F.sum("copies").alias("class_size"))
-    labels = written(named.join(whole, "root").select("node", "class_id", "class_size", "n_links"))
-    return (signed.select("doc_id", "node").join(labels, "node", "left")
+    labels = written(named.join(whole, "root").select("node", "root", "class_id", "class_size", "n_links"))
+    return (signed.select("doc_id", "key", "node").join(labels, "node", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("class_size", F.lit(1)).alias("class_size"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+                    F.coalesce("n_links", F.lit(0)).alias("n_links"), "key", "root"))
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: its near-duplicate class and how many documents it is similar to.
+
+    Two documents are linked if the Jaccard similarity of their sets of
+    five-word sequences is at least ``similarity``; words are separated by
+    ASCII white space and otherwise compared as they are. A class holds all
+    documents connected by links and is named by its smallest doc_id.
+    Documents with equal sets are one node of the graph, so copies are not
+    compared with each other, but they count as links. Texts of fewer than
+    five words are linked to those with the same words; texts without words
+    and null texts have no links and are classes of their own. Repeated rows
+    count as copies, null ids keep their row; other columns are never read.
+
+    Columns: doc_id, class_id, class_size, n_links.
+    """
+    return (_classes(docs, similarity, recall, id_column, text_column)
+            .select("doc_id", "class_id", "class_size", "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
-    """The document that names each near-duplicate class, with all its columns."""
-    keep = (near_duplicates(docs, similarity, id_column=id_column, text_column=text_column)
-            .where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__keep")))
-    return docs.join(keep, docs[id_column].cast("long").eqNullSafe(F.col("__keep")), "left_semi")
+    """The document that names each near-duplicate class, with all its columns.
+
+    Rows are matched by id and text together, so ids may be shared or null.
+    """
+    keep = (_classes(docs, similarity, RECALL, id_column, text_column)
+            .where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+            .groupBy(F.coalesce("root", "key")).agg(F.min("key").alias("__keep")))
+    return docs.join(keep, _row_key(docs, id_column, text_column) == F.col("__keep"), "left_semi")

@@ -63,6 +63,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.choose_bands(0.8, 0.9995) == (20, 5)
 
 
+def test_near_copies_among_many_pages_with_their_passage(spark):
+    passage = sentence(280, 24)
+    texts = [passage + " one two", passage + " three four"]
+    texts += [f"{passage} {sentence(1000 + i, 36)}" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs).where("doc_id < 2").collect()
+    assert [(r.class_id, r.n_links) for r in got] == [(0, 1), (0, 1)]
+
+
 def test_repeated_passages_match_brute_force(spark):
     docs = documents(spark)
     rows = [(r.doc_id, words(r.text)) for r in docs.collect()]
