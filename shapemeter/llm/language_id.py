@@ -121,18 +121,19 @@ def train_models(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> list:
     """One (language, limit, model) for each language of ``labelled`` (lang, text).
 
     Each language learns from a hash sample of about ``sample_chars``
-    characters of its texts, in a task of its own. Rows without language or
-    text are not used.
+    characters of its different texts, or one text at least, in a task of its
+    own. Copies count once. Rows without language or letters are not used.
     """
-    labelled = labelled.where("lang is not null and text is not null")
-    sizes = {r.lang: r.chars for r in
-             labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()}
+    labelled = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    sizes = (labelled.groupBy("lang", F.xxhash64("text").alias("key"))
+             .agg(F.max(F.length("text")).alias("chars"), F.min(draw).alias("draw"))
+             .groupBy("lang").agg(F.sum("chars").alias("chars"), F.min("draw").alias("first")).collect())
     if not sizes:
         return []
-    share = F.create_map(*[F.lit(x) for lang, chars in sizes.items()
-                           for x in (lang, min(1.0, sample_chars / max(chars, 1)))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    models = (labelled.where(draw < share[F.col("lang")]).select("lang", "text")
+    share = F.create_map(*[F.lit(x) for r in sizes
+                           for x in (r.lang, max(r.first, min(1.0, sample_chars / r.chars)))])
+    models = (labelled.where(draw <= share[F.col("lang")]).select("lang", "text").distinct()
               .groupBy("lang").applyInPandas(_train, "lang string, limit double, model binary"))
     return sorted((r.lang, r.limit, pickle.loads(r.model)) for r in models.collect())
 
