@@ -70,8 +70,15 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
-    """The documents that :func:`exact_duplicates` keeps, each id once, with all their columns."""
-    keep = (exact_duplicates(docs, id_column, text_column)
-            .where("kept").select(F.col("keep_id").alias("__keep")).distinct())
-    return (docs.join(keep, docs[id_column].cast("long").eqNullSafe(F.col("__keep")), "left_semi")
-            .dropDuplicates([id_column]))
+    """The documents that :func:`exact_duplicates` keeps, one for each text, with all their columns.
+
+    Rows are matched by id and text together, so different texts may share an id or have none.
+    """
+    keep = (exact_duplicates(docs, id_column, text_column).where("kept")
+            .select(F.col("keep_id").alias("__keep"), F.col("text_sha256").alias("__kept_text")).distinct())
+    content = F.translate(text_of(docs, text_column), BLANKS, "")
+    return (docs.withColumn("__id", docs[id_column].cast("long"))
+            .withColumn("__text", F.sha2(content, 256))
+            .join(keep, F.col("__id").eqNullSafe(F.col("__keep"))
+                  & (F.col("__text") == F.col("__kept_text")), "left_semi")
+            .dropDuplicates(["__id", "__text"]).drop("__id", "__text"))
