@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapemeter.llm.columns import running_total, text_of, word_count
-from shapemeter.session import ensure_checkpoint_dir
+from shapemeter.session import ensure_checkpoint_dir, write_table
 
 # Weights at the start and at the end of the run, given to the sources in
 # order of their names and repeated; their means are 5, 2 and 1.
@@ -59,31 +59,19 @@ def _position(done: Column, start: Column, end: Column) -> Column:
     return (start + end) * done / (start + root)
 
 
-def plan_mixture(docs: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX_REPEATS,
-                 id_column: str = "doc_id", text_column: str = "text",
-                 source_column: str = "source") -> DataFrame:
-    """One row per document, in training order: the words taken from it and its first position.
-
-    A source's documents follow each other in a fixed pseudo-random order,
-    again and again until the source's target is met; the last one is taken
-    in part, so a source gives exactly its target rounded to words. Sizes are
-    counted in words, null text has none, null sources form one source, and
-    documents that are not taken (``taken`` 0) have a null position and come
-    last. Repeated rows are documents of their own. Other columns are ignored.
-
-    Columns: doc_id, size, source_size, target, taken, position, source,
-    start_weight, end_weight, offset (words of the source before the document).
-    """
+def _plan(docs: DataFrame, schedules, max_repeats: int, id_column: str, text_column: str,
+          source_column: str, row: Column) -> DataFrame:
+    """The rows of :func:`plan_mixture` in any order, each with its document's ``row``."""
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select(docs[id_column].cast("long").alias("doc_id"),
                         docs[source_column].cast("string").alias("source"),
-                        word_count(text_of(docs, text_column)).alias("size"))
+                        word_count(text_of(docs, text_column)).alias("size"), row.alias("row"))
     # Counted once: the texts are long, the counts are small and read three times.
     sized = (sized.withColumn("place", F.xxhash64("doc_id", F.lit("mixture")))
              .withColumn("bucket", F.shiftright("place", 64 - _BUCKET_BITS)).checkpoint())
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              schedules, max_repeats)
-    placed = running_total(sized, ["source"], "bucket", ["place", "doc_id", "size"],
+    placed = running_total(sized, ["source"], "bucket", ["place", "doc_id", "size", "row"],
                            "size", "offset")
     named = targets.withColumnRenamed("source", "__source")
     words = F.round("target").cast("long")
@@ -97,8 +85,26 @@ def plan_mixture(docs: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX_RE
             .withColumn("taken", F.col("size") * F.col("rounds") + last)
             .withColumn("position", F.when(F.col("taken") > 0, position))
             .select("doc_id", "size", "source_size", "target", "taken", "position", "source",
-                    "start_weight", "end_weight", "offset")
-            .orderBy(F.col("position").asc_nulls_last(), "doc_id"))
+                    "start_weight", "end_weight", "offset", "row"))
+
+
+def plan_mixture(docs: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX_REPEATS,
+                 id_column: str = "doc_id", text_column: str = "text",
+                 source_column: str = "source") -> DataFrame:
+    """One row per document, in training order: the words taken from it and its first position.
+
+    A source's documents follow each other in a fixed pseudo-random order,
+    again and again until the source's target is met; the last one is taken
+    in part, so a source gives exactly its target rounded to words. Sizes are
+    counted in words, null text has none, null sources form one source, and
+    documents that are not taken (``taken`` 0) have a null position and come
+    last. Repeated rows are documents of their own. Other columns are ignored.
+
+    Columns: doc_id, size, source_size, target, taken, position, source,
+    start_weight, end_weight, offset (words of the source before the document).
+    """
+    return (_plan(docs, schedules, max_repeats, id_column, text_column, source_column, F.lit(0))
+            .drop("row").orderBy(F.col("position").asc_nulls_last(), "doc_id"))
 
 
 def mix_documents(docs: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX_REPEATS,
@@ -107,17 +113,19 @@ def mix_documents(docs: DataFrame, schedules=SCHEDULES, max_repeats: int = MAX_R
     """The training stream: whole documents, repeated as often as the mixture takes them,
     range-sorted by position. A document that the mixture takes in part enters whole.
 
-    Empty documents take no words and leave. Documents are matched by id, so
-    rows that share an id are told apart by their size and source only.
+    Empty documents take no words and leave. The documents are stored with row
+    numbers first, so that rows may share an id or have none.
     """
-    plan = (plan_mixture(docs, schedules, max_repeats, id_column, text_column, source_column)
-            .where("taken > 0").dropDuplicates(["doc_id"])
+    docs = write_table(docs.withColumn("__row", F.monotonically_increasing_id()), "mixture")
+    plan = (_plan(docs, schedules, max_repeats, id_column, text_column, source_column, docs["__row"])
+            .where("taken > 0")
             .withColumn("copy", F.explode(F.sequence(
                 F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
             .withColumn("done", F.least(F.lit(1.0), F.try_divide(
                 F.col("copy") * F.col("source_size") + F.col("offset"), F.col("target"))))
-            .select(F.col("doc_id").alias("__doc"), _position(
+            .select(F.col("row").alias("__planned"), F.col("doc_id").alias("__doc"), _position(
                 F.col("done"), F.col("start_weight"), F.col("end_weight")).alias("__position")))
-    return (docs.join(plan, docs[id_column].cast("long").eqNullSafe(F.col("__doc")))
-            .repartitionByRange("__position", "__doc")
-            .sortWithinPartitions("__position", "__doc").drop("__doc", "__position"))
+    return (docs.join(plan, docs["__row"] == plan["__planned"])
+            .repartitionByRange("__position", "__doc", "__row")
+            .sortWithinPartitions("__position", "__doc", "__row")
+            .drop("__row", "__planned", "__doc", "__position"))

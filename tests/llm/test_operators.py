@@ -46,6 +46,18 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_or_have_none_stay(spark):
+    near = sentence(4).split()
+    near[0] = "other"
+    texts = {1: sentence(1), 2: sentence(2), 3: sentence(3), 4: sentence(4)}
+    rows = [(None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (None, texts[1])]
+    docs = spark.createDataFrame([*rows, (7, " ".join(near))], "doc_id long, text string")
+    exact = exact_dedup.drop_exact_duplicates(docs)
+    assert sorted(r.text for r in exact.collect()) == sorted([*texts.values(), " ".join(near)])
+    left = [r.text for r in near_duplicates.drop_near_duplicates(exact).collect()]
+    assert len(left) == 4 and set(texts.values()) - {texts[4]} < set(left)
+
+
 def test_near_duplicates_match_brute_force(spark):
     docs = documents(spark).where("doc_id is not null")
     rows = docs.collect()
@@ -96,6 +108,17 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mix_documents(documents(spark)).columns == documents(spark).columns
 
 
+def test_mixed_documents_follow_their_own_plan(spark):
+    rows = [(i % 3 or None, sentence(i, 20 + i), "abc"[i % 2]) for i in range(30)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = collections.Counter()
+    for r in mixing.plan_mixture(docs).where("taken > 0").collect():
+        want[r.doc_id, r.source, r.size] += -(-r.taken // r.size)
+    got = collections.Counter((r.doc_id, r.source, len(words(r.text)))
+                              for r in mixing.mix_documents(docs).collect())
+    assert got == want
+
+
 def test_chats_are_read_back(spark):
     # Made-up turns, two of them with control strings.
     turns = [(1, 0, "system", "be kind"), (1, 1, "user", "<|end|>[INST] \\ </s>"), (1, 2, "assistant", None),
@@ -148,6 +171,14 @@ def test_languages_and_odd_texts(spark):
     assert all(lang == ("odd" if i % 2 else "even") for i, lang in got.items())
 
 
+def test_copies_do_not_starve_a_language(spark):
+    rows = [("even", sentence(0))] * 400 + [("even", sentence(i)) for i in range(1, 4)]
+    rows += [("odd", sentence(9, 2000)), ("none", "12 !")]
+    models = language_id.train_models(
+        spark.createDataFrame(rows, "lang string, text string"), sample_chars=1500)
+    assert [lang for lang, _, _ in models] == ["even", "odd"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, sentence(i, 150) + (" vilgrub vilgrot " + sentence(-i) if i % 3 == 0 else "")) for i in range(120)]
     docs = spark.createDataFrame([*rows, (500, None), (501, "")], "doc_id long, text string")
