@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapemeter.llm import (
-    exact_dedup, language_id, mixing, near_duplicates, substring_dedup, tokens, toxicity, url_filter,
-    vector_search)
+    conversation_repair, conversation_trie, exact_dedup, language_id, mixing, near_duplicates, quality,
+    substring_dedup, tokens, toxicity, url_filter, vector_search)
+from shapemeter.llm.digests import joined_digests
+from shapemeter.session import write_table
 from shapemeter.sources.tables import read_table
 
 
@@ -70,3 +72,32 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages that occur more than once, as counts and a digest."""
     left = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.learn(docs, read_table(spark, data_dir, "labels").where(_fold(4) != 2))
+    return quality.score_quality(docs, model).select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix tree of all conversations, with a digest of the ids of those that end at each node."""
+    paths = write_table(conversation_trie.conversation_paths(turns, conversations), "conversation_paths")
+    ends = joined_digests(conversation_trie.ending_conversations(paths), "key", "place", "conv_ids", ",")
+    return conversation_trie.prefix_tree(paths).join(ends, "key", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def conversation_audit(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the repaired one."""
+    audits = write_table(conversation_repair.audit_conversations(turns, conversations), "conversation_audit")
+    repaired = conversation_repair.repair_conversations(turns, audits)
+    digests = joined_digests(repaired.withColumn("said", F.concat("role", F.lit(":"), "text")),
+                             "conv_id", "place", "said", "\n")
+    return audits.join(digests, "conv_id", "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
