@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapemeter.operators import quality, reports, versions
+from shapemeter.operators import history, quality, reports, timelines, versions
 from shapemeter.operators.catalog import (
     BASIC_KINDS, CIRCLE, EXTENDED_KINDS, RECTANGLE, TRIANGLE, ShapeKind, catalog_from_table,
 )
@@ -217,3 +217,34 @@ def rescored_with_tag_aliases(spark: SparkSession, data_dir: str, *,
     recovered = rescored.where("mapped").agg(reports.sum_area().alias("area")).first()
     logger.info("Area recovered by tag aliases: %s", recovered.area)
     return rescored
+
+
+def areas_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records scored with the tag aliases approved by the time each arrived, as reported then."""
+    return timelines.areas_as_of_arrival(read_records(spark, data_dir),
+                                         read_table(spark, data_dir, TAG_ALIASES))
+
+
+def silence_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silence of a source: records measured during it that were delivered afterwards."""
+    return timelines.silence_backfill(read_records(spark, data_dir))
+
+
+def source_area_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's daily area against its own preceding 28 calendar days."""
+    return timelines.source_area_baseline(latest_record_areas(spark, data_dir))
+
+
+def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area and failures by site, source, kind and day, with all subtotals."""
+    return history.area_rollup(scored_records(spark, data_dir), read_sources(spark, data_dir))
+
+
+def daily_total_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the total of all current records moved from day to day."""
+    return history.daily_total_ledger(read_records(spark, data_dir))
+
+
+def failure_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and status: failures, those that still stand, and time to repair."""
+    return history.failure_repairs(read_records(spark, data_dir))
