@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
@@ -49,6 +50,8 @@ class BytePairCodec:
         if parsed["model"]["type"] != "BPE" or parsed["normalizer"]:
             raise ValueError("expected a byte-level BPE vocabulary without normalizer")
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         to_byte = _byte_characters()
         ranks = {bytes(to_byte[c] for c in token): i for token, i in parsed["model"]["vocab"].items()
                  if token not in self.special}
@@ -59,7 +62,7 @@ class BytePairCodec:
         self.leaf_bytes = leaf_bytes
 
     def encode(self, text: str) -> list[int]:
-        if len(text) <= self.leaf_bytes or max(map(len, text.split()), default=0) <= self.leaf_bytes:
+        if not self._has_long_piece(text):
             return self._bpe.encode(text, allowed_special="all")
         ids: list[int] = []
         for part, special in self._parts(text):
@@ -70,16 +73,25 @@ class BytePairCodec:
                 ids += self.encode_piece(part[start:end].encode())
         return ids
 
+    def _has_long_piece(self, text: str) -> bool:
+        """Whether a run without white space, or one of white space alone, may need more than one leaf."""
+        if len(text) <= self.leaf_bytes:
+            return False
+        # A run of white space that fills a leaf also fills one of these slices.
+        half = self.leaf_bytes // 2
+        return (max(map(len, text.split()), default=0) > self.leaf_bytes
+                or any(text[i:i + half].isspace() for i in range(0, len(text), half)))
+
     def _parts(self, text: str):
         """The text between special tokens, and the special tokens."""
-        while text:
-            at, name = min(((text.find(s), s) for s in self.special if s in text),
-                           default=(len(text), None))
-            if at:
-                yield text[:at], None
-            if name is not None:
-                yield name, self.special[name]
-            text = text[at + len(name or ""):]
+        start = 0
+        for found in self._specials.finditer(text):
+            if found.start() > start:
+                yield text[start:found.start()], None
+            yield found[0], self.special[found[0]]
+            start = found.end()
+        if start < len(text):
+            yield text[start:], None
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Encode one unsplit piece, by halves if it is long."""

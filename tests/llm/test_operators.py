@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -159,6 +160,28 @@ def test_tokens_equal_direct_encoding():
             assert codec.decode(ids) == text
 
 
+@pytest.mark.parametrize("letter", [" ", "\n", "a", "\u3000"])
+def test_tokens_of_very_long_runs(letter):
+    from tokenizers import Tokenizer
+
+    definition = tokens.read_vocabulary()
+    text = "so" + letter * 2_000_000 + "it is" + letter * 5000
+    codec = tokens.BytePairCodec(definition)
+    ids = codec.encode(text)
+    assert ids == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert codec.decode(ids) == text
+
+
+def test_special_tokens_in_a_long_text_take_linear_time():
+    codec = tokens.BytePairCodec(tokens.read_vocabulary())
+    took = []
+    for n in (50_000, 200_000):
+        start = time.process_time()
+        assert len(codec.encode("a" * 5000 + "<|endoftext|>" * n)) > n
+        took.append(time.process_time() - start)
+    assert took[1] < 8 * took[0] + 1
+
+
 def test_languages_and_odd_texts(spark):
     # Two made-up languages that use different letters.
     rows = [(i, sentence(i).translate(str.maketrans("aoiue", "yyxxw")) if i % 2 else sentence(i),
