@@ -23,6 +23,7 @@ from shapemeter.llm.recurrent import AttentiveGRU
 WINDOW = 96  # words
 STRIDE = 72
 SAMPLE_TEXTS = 3000  # training texts of each class
+SAMPLE_CHARS = 200_000  # longer texts are scored, but not learned from
 TRAINING_STEPS = 250
 _BATCH = 64
 _GRAMS = (3, 4, 5)
@@ -180,18 +181,21 @@ def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS,
           label_column: str = "toxic") -> ToxicityModel | None:
     """A model learned in one task from at most ``sample_texts`` labels of each class.
 
-    The sample is chosen by a hash of the id. The result is None if a class
-    has no text with a letter; null ids and labels other than 0 and 1 are not
-    used.
+    The sample is chosen by a hash of the id, among texts of up to ``SAMPLE_CHARS``
+    characters; of rows that share an id one is used. The result is None if a
+    class has no text with a letter; null ids and labels other than 0 and 1 are
+    not used.
     """
     def some(value):
-        return (labels.select(labels[id_column].alias("__labelled"), labels[label_column].alias("toxic"))
-                .where((F.col("toxic") == value) & F.col("__labelled").isNotNull())
+        return (labels.select(labels[id_column].alias("__labelled"), labels[label_column].alias("__toxic"))
+                .where((F.col("__toxic") == value) & F.col("__labelled").isNotNull())
                 .orderBy(F.xxhash64("__labelled"), "__labelled").limit(sample_texts))
 
     sample = F.broadcast(some(0).unionAll(some(1)))
     rows = (docs.join(sample, docs[id_column] == F.col("__labelled"))
-            .select(docs[text_column].alias("text"), "toxic").groupBy(F.lit("sample"))
+            .select("__labelled", docs[text_column].alias("text"), F.col("__toxic").alias("toxic"))
+            .where(F.length("text") <= SAMPLE_CHARS).dropDuplicates(["__labelled", "toxic"])
+            .select("text", "toxic").groupBy(F.lit("sample"))
             .applyInPandas(_train, "model binary").collect())
     return pickle.loads(rows[0].model) if rows else None
 

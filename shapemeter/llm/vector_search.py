@@ -9,6 +9,7 @@ until they hold enough vectors, and only these are compared exactly.
 from __future__ import annotations
 
 import heapq
+import math
 
 import numpy as np
 import pandas as pd
@@ -87,7 +88,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, share: f
     def usable(table):
         vector = table[vector_column].cast("array<double>")
         return (table.select(table[id_column].cast("long").alias("vec_id"), vector.alias("vector"))
-                .where(F.col("vec_id").isNotNull() & (F.size("vector") > 1)
+                .where(F.col("vec_id").isNotNull() & (F.size("vector") > 0)
                        & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
                                   & (F.abs(x) < float("inf")))
                        & F.exists("vector", lambda x: x != 0)).distinct())
@@ -147,14 +148,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, share: f
             for start in range(0, len(left), 500):
                 part = left.iloc[start:start + 500]
                 own = part["vec_id"].to_numpy()
-                scores = _unit(np.array(part["vector"].tolist())) @ unit.T
+                queries = _unit(np.array(part["vector"].tolist()))
+                scores = queries @ unit.T
                 scores[own[:, None] == ids] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                found.append(pd.DataFrame({"query_id": np.repeat(own, best.shape[1]),
-                                           "vec_id": ids[best].ravel(),
-                                           "score": np.take_along_axis(scores, best, 1).ravel()}))
-        result = pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return result[result["score"] > -np.inf]
+                # A matrix product rounds equal vectors differently by their place, so near
+                # ties stay in and all finalists are scored one by one.
+                last = -np.sort(-scores, axis=1)[:, min(k, len(ids)) - 1]
+                row, column = np.nonzero((scores >= last[:, None] - 1e-12) & (scores > -np.inf))
+                exact = np.array([math.fsum(products) for products in queries[row] * unit[column]])
+                best = np.lexsort((ids[column], -exact, row))
+                row, column, exact = row[best], column[best], exact[best]
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                found.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[column],
+                                           "score": exact})[place < k])
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     found = (asked.groupBy("cell", "chunk").cogroup(held.groupBy("cell", "chunk"))
              .applyInPandas(compare, "query_id long, vec_id long, score double"))
