@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shapemeter.llm.batches import text_slices
 from shapemeter.llm.columns import text_of
@@ -133,13 +134,14 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
-                     text_column: str = "text", decode: bool = False) -> DataFrame:
+                     text_column: str = "text", decode: bool = False,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Token ids of every whole text: (doc_id, ids array<int>), and with ``decode`` also the
-    text read back from them (decoded).
+    text read back from them (decoded). The columns in ``keep`` pass through.
 
     Special tokens written in a text are encoded as such and none are added.
     Null text counts as empty, which has no tokens. Repeated rows and null ids
-    pass through; other columns are dropped. ``vocabulary`` is the text of the
+    pass through, an empty table gives no rows; other columns are dropped. ``vocabulary`` is the text of the
     vocabulary file, so executors need no access to the file.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -154,12 +156,12 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
                        "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
             if decode:
                 columns["decoded"] = pa.array(map(codec.decode, ids), pa.string())
-            yield pa.RecordBatch.from_pydict(columns)
+            yield pa.RecordBatch.from_pydict(columns | {c: batch.column(c) for c in keep})
 
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"),
-                        text_of(docs, text_column).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>"
-                            + ", decoded string" * decode)
+                        text_of(docs, text_column).alias("text"), *keep)
+    schema = T.StructType.fromDDL("doc_id long, ids array<int>" + ", decoded string" * decode)
+    return texts.mapInArrow(encode, T.StructType(schema.fields + [texts.schema[c] for c in keep]))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
