@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapemeter.llm import exact_dedup, mixing, near_duplicates, tokens, toxicity
-from shapemeter.session import write_table
+from shapemeter.session import new_run_dir, remove_folder, temporary_tables, write_table
 from shapemeter.sources.tables import read_table
 
 
@@ -34,7 +34,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    coded = tokens.encode_documents(docs, tokens.read_vocabulary())
+    """Token ids with each document's ``position`` in training.
+
+    ``docs`` are the stored mixed documents. They were written in training order,
+    so their files' numbers and their rows' places in them tell it.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.withColumn("position", F.shiftleft(part, 40) + F.col("_metadata.row_index"))
+    coded = tokens.encode_documents(placed, tokens.read_vocabulary(), keep=("position",))
     return coded.withColumn("n_tokens", F.size("ids"))
 
 
@@ -48,8 +55,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; returns (doc_id, ids, n_tokens) in training order."""
-    docs = read_table(spark, data_dir, "documents")
+    """Apply all stages to ``documents``; returns (doc_id, ids, position, n_tokens).
+
+    Documents are trained on by rising position; one that is repeated has a row
+    for each time. What the stages store on the way is deleted once it has been
+    used. No documents give no rows.
+    """
+    docs, stored = read_table(spark, data_dir, "documents"), None
     for _, stage in STAGES:
-        docs = write_table(stage(spark, docs, data_dir), "corpus")
+        output = new_run_dir(spark, "corpus")
+        with temporary_tables(spark):
+            result = write_table(stage(spark, docs, data_dir), "corpus", output)
+        if stored:
+            remove_folder(spark, stored)
+        docs, stored = result, output
     return docs

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +58,29 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shapemeter/{job}/{uuid.uuid4().hex}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process has made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``write_table`` puts into fresh folders in this block when it ends.
+
+    Results that are still to be computed must not depend on them by then.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            remove_folder(spark, path)
+
+
 def write_table(df: DataFrame, job: str, output: str | None = None) -> DataFrame:
     """Write a job's result as Parquet and return the written table.
 
@@ -65,6 +90,11 @@ def write_table(df: DataFrame, job: str, output: str | None = None) -> DataFrame
     leaves no rows behind.
     """
     spark = df.sparkSession
-    path = output or f"{new_run_dir(spark, job)}/{job}"
+    path = output
+    if not path:
+        run = new_run_dir(spark, job)
+        path = f"{run}/{job}"
+        if _temporary:
+            _temporary[-1].append(run)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
