@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 
@@ -10,17 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_NOT_LETTERS = re.compile(r"[^\w\n]|[\d_]")
 _EDGE = 0x110000  # stands before and after every word; no character has this number
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-@functools.cache
-def _not_letters() -> re.Pattern:
-    """Everything but letters and line feeds: ``\\w`` also takes digits and signs like the half or a Roman eight."""
-    numbers = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
-    return re.compile(rf"[^\w\n]|[_{numbers}]")
-
-
 def text_slices(batches, column: str = "text", chars: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds about ``chars`` bytes of text, or one longer text."""
     for batch in batches:
@@ -59,7 +52,11 @@ def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def letters_of(distinct: list[str]) -> list[str]:
     """The words in lower case without anything but letters."""
-    return _not_letters().sub("", "\n".join(distinct).lower()).split("\n") if distinct else []
+    if not distinct:
+        return []
+    # The pattern leaves signs like the half or a Roman eight, which few words hold.
+    left = _NOT_LETTERS.sub("", "\n".join(distinct).lower()).split("\n")
+    return [w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in left]
 
 
 def character_grams(letters: list[str], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
