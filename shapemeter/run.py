@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapemeter.plans import catalog, incremental, lines, records
+from shapemeter.plans import catalog, incremental, lines, quarantine, records, summaries
 from shapemeter.session import build_session
 
 logger = logging.getLogger("shapemeter")
@@ -27,7 +27,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every batch and incremental job of (spark, data_dir), by name."""
     found: dict[str, Job] = {}
-    for module in (records, lines, catalog, incremental):
+    for module in (records, lines, catalog, incremental, quarantine, summaries):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if (callable(fn) and getattr(fn, "__module__", "") == module.__name__

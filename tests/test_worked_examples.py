@@ -8,6 +8,7 @@ from shapemeter.operators.scoring import score_records
 from shapemeter.plans.incremental import ingest_in_arrival_order
 from shapemeter.sources.json_lines import number_lines, parse_lines
 from shapemeter.streaming import jobs as streaming
+from shapemeter.streaming import state
 
 RECORD = ("record_id long, msg_seq long, source_id long, type string, width string, height string, "
           "base string, radius string, diameter string, side string, event_time timestamp, "
@@ -117,9 +118,9 @@ def test_version_changes(spark):
 def test_current_area_stream_replaces_corrected_records(spark, scratch):
     for part in (VERSIONS[3:], VERSIONS[:3]):  # the older versions arrive last
         spark.createDataFrame(part, RECORD).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
-        streaming.run_current_areas(streaming.read_record_feed(spark, f"{scratch}/feed"), f"{scratch}/out",
-                                    f"{scratch}/checkpoint").awaitTermination()
-    assert rows(streaming.latest_batch(spark, f"{scratch}/out")) == [
+        state.run_current_areas(streaming.read_record_feed(spark, f"{scratch}/feed"), f"{scratch}/out",
+                                f"{scratch}/checkpoint").awaitTermination()
+    assert rows(state.current_areas(streaming.batch_before(spark, f"{scratch}/out"))) == [
         ("rectangle", 2, 2, 0, 0, 13.0), ("square", 1, 0, 0, 1, 0.0)]
 
 
