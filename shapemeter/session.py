@@ -98,3 +98,19 @@ def write_table(df: DataFrame, job: str, output: str | None = None) -> DataFrame
             _temporary[-1].append(run)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_buckets(df: DataFrame, job: str, column: str) -> DataFrame:
+    """Write a table dealt by ``column`` into a fresh folder; joins on it don't shuffle it again."""
+    spark = df.sparkSession
+    run = new_run_dir(spark, job)
+    if _temporary:
+        _temporary[-1].append(run)
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)
+    name = f"buckets_{uuid.uuid4().hex}"
+    (df.repartition(buckets, column).write.bucketBy(buckets, column)
+     .saveAsTable(name, format="parquet", path=f"{run}/{job}"))
+    table = spark.table(name)
+    # Only the catalog knows of buckets. The name can go once they are read from it; the files stay.
+    spark.sql(f"drop table {name}")
+    return table
