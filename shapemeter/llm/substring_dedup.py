@@ -1,10 +1,10 @@
 """Remove word passages that occur more than once anywhere in a corpus.
 
-Repeated windows are found level by level: of the half-length windows, only
-those that occur again are extended to the full length and compared again. At
-the first level each full window is stood for by the half window in it with
-the lowest hash. Equal windows choose the same one, so a small part of all
-half windows has to be counted and no repeat is missed.
+Repeated windows are found level by level, each level about twice as long as
+the one before: only what occurs again at one length is extended to the next,
+up to the full window. Below the full length, a window is stood for by the
+shorter window in it with the lowest hash. Equal windows choose the same one,
+so a small part of all short windows is counted and no repeat is missed.
 """
 
 from __future__ import annotations
@@ -12,17 +12,27 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapemeter.llm.batches import mix, text_slices, word_hashes, words
 from shapemeter.llm.columns import text_of
-from shapemeter.session import write_table
+from shapemeter.session import write_buckets, write_table
 
 WINDOW = 35  # words
+SHORTEST = 6  # words; shorter ones occur again in most texts
+SLICE = 2_000_000  # characters worked on at a time
 
 
-def _windows(single: np.ndarray, length: int) -> np.ndarray:
+def levels(window: int) -> list[int]:
+    """Window lengths from the first level to the full window."""
+    lengths = [window]
+    while lengths[0] >= 2 * SHORTEST:
+        lengths.insert(0, -(-lengths[0] // 2))
+    return lengths
+
+
+def _hashes(single: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the windows of ``length`` words, built by doubling."""
     size, hashes = 1, single
     while size < length and len(single) >= length:
@@ -32,36 +42,94 @@ def _windows(single: np.ndarray, length: int) -> np.ndarray:
     return hashes if len(single) >= length else hashes[:0]
 
 
-def _anchors(texts: pa.Array, window: int):
-    """(text, start, anchor, anchor hash, window hash) of every full window in the texts."""
-    codes, offsets, distinct = words(texts)
-    single = word_hashes(distinct)[codes] if distinct else np.zeros(0, np.uint64)
-    half = -(-window // 2)
-    halves, full = _windows(single, half), _windows(single, window)
-    lowest = np.arange(len(halves))
-    size, wanted = 1, window - half + 1
+def _anchors(single: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(where each full window's lowest window of ``length`` words starts, the hashes of all such windows)."""
+    hashes = _hashes(single, length)
+    lowest = np.arange(len(hashes))
+    size, wanted = 1, window - length + 1
     while size < wanted and len(lowest):
         step = min(size, wanted - size)
         left, right = lowest[:len(lowest) - step], lowest[step:]
-        lowest = np.where(halves[right] < halves[left], right, left)
+        lowest = np.where(hashes[right] < hashes[left], right, left)
         size += step
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    starts = np.arange(len(full))
-    starts = starts[owner[starts] == owner[starts + window - 1]] if len(full) else starts
-    anchor = lowest[starts]
-    return owner[starts], starts - offsets[owner[starts]], anchor, halves[anchor], full[starts]
+    return lowest, hashes
+
+
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    """Number of the row that each element of the lists is in."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
 
 
-def _runs(text, anchor):
-    """Where a new (text, anchor) begins among the windows."""
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
-    return np.flatnonzero(new)
+def _candidates(batch: pa.RecordBatch, shorter: int | None, window: int):
+    """(word hashes, number of each word's text, where texts begin, where the full windows start that may repeat).
 
+    Those may whose anchor of ``shorter`` words is among the text's repeated ones.
+    """
+    codes, offsets, distinct = words(batch.column("text"))
+    single = word_hashes(distinct)[codes] if distinct else np.zeros(0, np.uint64)
+    owner = np.repeat(np.arange(len(batch)), np.diff(offsets))
+    starts = np.arange(max(0, len(single) - window + 1))
+    starts = starts[owner[starts] == owner[starts + window - 1]]
+    if shorter:
+        lowest, hashes = _anchors(single, shorter, window)
+        again = batch.column("repeated")
+        known = mix(again.flatten().to_numpy().view(np.uint64), _owners(again).astype(np.uint64))
+        starts = starts[np.isin(mix(hashes[lowest[starts]], owner[starts].astype(np.uint64)), known)]
+    return single, owner, offsets, starts
+
+
+def _repeated_anchors(texts: DataFrame, shorter: int | None, length: int, window: int) -> DataFrame:
+    """(key, repeated): each text's anchors of ``length`` words that occur again anywhere."""
+    def choose(batches):
+        for batch in text_slices(batches, chars=SLICE):
+            single, owner, _, starts = _candidates(batch, shorter, window)
+            lowest, hashes = _anchors(single, length, window)
+            at = np.unique(lowest[starts])
+            sizes = np.bincount(owner[at], minlength=len(batch))
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            yield pa.RecordBatch.from_pydict({
+                "key": batch.column("key"),
+                "anchors": pa.ListArray.from_arrays(ends, pa.array(hashes[at].view(np.int64)))})
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
-                                    pa.array(values))
+    chosen = write_table(texts.mapInArrow(choose, "key long, anchors array<long>"), "repeated-passages")
+    again = (chosen.select(F.explode("anchors").alias("anchor")).groupBy("anchor")
+             .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
+    return (chosen.select("key", F.explode(F.array_distinct("anchors")).alias("anchor")).join(again, "anchor")
+            .groupBy("key").agg(F.collect_list("anchor").alias("repeated")))
+
+
+def _repeated_windows(texts: DataFrame, shorter: int | None, window: int) -> DataFrame:
+    """(key, runs): where each text's repeated full windows start.
+
+    A run is a number: the first start times 2^32, plus how many starts follow one another.
+    """
+    def extend(batches):
+        for batch in text_slices(batches, chars=SLICE):
+            single, owner, offsets, starts = _candidates(batch, shorter, window)
+            full = _hashes(single, window)[starts]
+            # What repeats within the slice is known to. One of each goes on to be compared with
+            # other slices, so a common passage sends one row from each; the rest go as runs.
+            _, first, inverse, counts = np.unique(full, return_index=True, return_inverse=True, return_counts=True)
+            settled = counts[inverse] > 1
+            rest = np.ones(len(full), bool)
+            rest[first] = False
+            more = starts[rest]
+            new = np.flatnonzero(np.diff(more, prepend=-2) != 1)
+            new = np.union1d(new, np.flatnonzero(np.diff(owner[more], prepend=-1))).astype(np.int64)
+            sizes = np.diff(np.append(new, len(more)))
+            at = np.concatenate([starts[first], more[new]])
+            runs = ((at - offsets[owner[at]]) << 32) + np.concatenate([np.ones(len(first), np.int64), sizes])
+            keys = batch.column("key").to_numpy()[owner[at]]
+            alone = mix(keys[len(first):].astype(np.uint64), runs[len(first):].astype(np.uint64))
+            table = pa.RecordBatch.from_pydict({
+                "window": np.concatenate([full[first], alone]).view(np.int64), "key": keys, "run": runs,
+                "settled": np.concatenate([settled[first], np.ones(len(new), bool)])})
+            yield from (table.slice(i, 50_000) for i in range(0, len(table), 50_000))
+
+    windows = texts.mapInArrow(extend, "window long, key long, run long, settled boolean")
+    times = F.count(F.lit(1)).over(Window.partitionBy("window"))
+    return (windows.withColumn("times", times).where("settled or times > 1")
+            .groupBy("key").agg(F.collect_list("run").alias("runs")))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id",
@@ -81,68 +149,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str
     if window < 2:
         raise ValueError("a window needs two words at least")
 
-    def halves(batches):
-        for batch in text_slices(batches, chars=2_000_000):
-            text, _, anchor, hashes, _ = _anchors(batch.column("text"), window)
-            at = _runs(text, anchor)
-            counts = np.bincount(text[at], minlength=len(batch))
-            yield pa.RecordBatch.from_pydict({
-                "key": batch.column("key"), "anchors": _lists(hashes[at].view(np.int64), counts)})
-
-    def extend(batches):
-        for batch in text_slices(batches, chars=2_000_000):
-            text, start, anchor, hashes, full = _anchors(batch.column("text"), window)
-            known = batch.column("anchors")
-            owner = np.repeat(np.arange(len(batch)), known.value_lengths().fill_null(0).to_numpy())
-            again = known.flatten().to_numpy().view(np.uint64)
-            alive = np.isin(mix(hashes, text.astype(np.uint64)), mix(again, owner.astype(np.uint64)))
-            text, start, anchor, hashes, full = (
-                x[alive] for x in (text, start, anchor, hashes, full))
-            # Windows that repeat within the batch are settled here. One of them goes on to be
-            # compared with other batches, so a common passage sends one row from each.
-            _, first, inverse, counts = np.unique(full, return_index=True, return_inverse=True,
-                                                  return_counts=True)
-            settled = counts[inverse] > 1
-            sent = np.zeros(len(full), bool)
-            sent[first] = True
-            keys = batch.column("key").to_numpy()
-            for rows, done in ((sent, settled), (settled & ~sent, settled)):
-                t, at = text[rows], _runs(text[rows], anchor[rows])
-                sizes = np.diff(np.append(at, len(t)))
-                windows = full[rows] if done is settled and rows is sent else np.zeros(len(t), np.uint64)
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": (hashes[rows][at] if rows is sent else mix(hashes[rows][at], t[at].astype(
-                        np.uint64))).view(np.int64),
-                    "key": keys[t[at]], "starts": _lists(start[rows].astype(np.int32), sizes),
-                    "windows": _lists(windows.view(np.int64), sizes),
-                    "settled": _lists(done[rows], sizes)})
-
-    def settle(batches):
-        parts = list(batches)
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts).combine_chunks()
-        sizes = table["starts"].combine_chunks().value_lengths().to_numpy()
-        flat = {c: table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-                for c in ("starts", "windows", "settled")}
-        _, inverse, counts = np.unique(flat["windows"], return_inverse=True, return_counts=True)
-        repeated = flat["settled"] | ((counts[inverse] > 1) & (flat["windows"] != 0))
-        owner = np.repeat(np.arange(len(sizes)), sizes)[repeated]
-        found, lengths = np.unique(owner, return_counts=True)
-        if len(found):
-            result = pa.RecordBatch.from_pydict({
-                "key": table["key"].to_numpy()[found], "starts": _lists(flat["starts"][repeated], lengths)})
-            yield from (result.slice(i, 10_000) for i in range(0, len(result), 10_000))
-
     def remove(batches):
-        for batch in text_slices(batches, chars=2_000_000):
+        for batch in text_slices(batches, chars=SLICE):
             codes, offsets, distinct = words(batch.column("text"))
-            starts = batch.column("starts")
-            owner = np.repeat(np.arange(len(batch)), starts.value_lengths().fill_null(0).to_numpy())
-            at = starts.flatten().to_numpy() + offsets[owner]
-            change = np.zeros(len(codes) + window + 1, np.int64)
+            runs = batch.column("runs")
+            run = runs.flatten().to_numpy()
+            at = (run >> 32) + offsets[_owners(runs)]
+            change = np.zeros(len(codes) + 1, np.int64)
             np.add.at(change, at, 1)
-            np.add.at(change, at + window, -1)
+            np.add.at(change, at + (run & 0xFFFFFFFF) - 1 + window, -1)
             stays = np.cumsum(change)[:len(codes)] == 0
             left = np.concatenate([[0], np.cumsum(stays)])[offsets]
             kept = pa.array(distinct, pa.string()).take(pa.array(codes[stays]))
@@ -152,21 +167,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str
                 "doc_id": batch.column("doc_id"), "n_words": np.diff(offsets),
                 "n_removed": np.diff(offsets) - np.diff(left), "kept": joined})
 
-    texts = docs.select(docs[id_column].cast("long").alias("doc_id"),
-                        text_of(docs, text_column).alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    spots = write_table(texts.select("key", "text").mapInArrow(halves, "key long, anchors array<long>"),
-                        "repeated-passages").where("size(anchors) > 0")
-    each = spots.select("key", F.explode("anchors").alias("anchor"))
-    again = each.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    candidates = (each.distinct().join(again, "anchor")
-                  .groupBy("key").agg(F.collect_list("anchor").alias("anchors")))
-    windows = (texts.select("key", "text").join(candidates, "key")
-               .select("key", "text", "anchors")
-               .mapInArrow(extend, "anchor long, key long, starts array<int>, windows array<long>, "
-                                   "settled array<boolean>"))
-    repeated = write_table(windows.repartition("anchor").mapInArrow(
-        settle, "key long, starts array<int>"), "repeated-passages")
-    starts = repeated.groupBy("key").agg(F.flatten(F.collect_set("starts")).alias("starts"))
-    return (texts.join(starts, "key", "left").select("doc_id", "text", "starts")
+    texts = write_buckets(docs.select(
+        F.monotonically_increasing_id().alias("key"), docs[id_column].cast("long").alias("doc_id"),
+        text_of(docs, text_column).alias("text")), "repeated-passages", "key")
+    *lengths, _ = levels(window)
+    candidates, shorter = texts.select("key", "text"), None
+    for length in lengths:
+        repeated = _repeated_anchors(candidates, shorter, length, window)
+        candidates, shorter = texts.select("key", "text").join(repeated, "key"), length
+    runs = write_table(_repeated_windows(candidates, shorter, window), "repeated-passages")
+    return (texts.join(runs, "key", "left").select("doc_id", "text", "runs")
             .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string"))

@@ -85,15 +85,19 @@ def test_near_copies_among_many_pages_with_their_passage(spark):
     assert [(r.class_id, r.n_links) for r in got] == [(0, 1), (0, 1)]
 
 
-def test_repeated_passages_match_brute_force(spark):
-    docs = documents(spark)
+@pytest.mark.parametrize("window", [5, 20, 35])
+def test_repeated_passages_match_brute_force(spark, window):
+    passage = sentence(3, 90)
+    more = [(900 + i, f"{sentence(50 + i, 9 * i)} {' '.join(passage.split()[i * 7:])} {sentence(70 + i, 40)}")
+            for i in range(8)] + [(990, " ".join(["again"] * 60)), (991, f"{passage} x {passage}"), (None, passage)]
+    docs = documents(spark).select("doc_id", "text").unionByName(spark.createDataFrame(more, "doc_id long, text string"))
     rows = [(r.doc_id, words(r.text)) for r in docs.collect()]
-    seen = collections.Counter(tuple(w[i:i + 20]) for _, w in rows for i in range(len(w) - 19))
+    seen = collections.Counter(tuple(w[i:i + window]) for _, w in rows for i in range(len(w) - window + 1))
     want = []
     for doc_id, w in rows:
-        gone = {k for i in range(len(w) - 19) if seen[tuple(w[i:i + 20])] > 1 for k in range(i, i + 20)}
+        gone = {k for i in range(len(w) - window + 1) if seen[tuple(w[i:i + window])] > 1 for k in range(i, i + window)}
         want.append((str(doc_id), len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
-    got = substring_dedup.drop_repeated_passages(docs, window=20).collect()
+    got = substring_dedup.drop_repeated_passages(docs, window=window).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept) for r in got) == sorted(want)
 
 
