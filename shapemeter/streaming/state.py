@@ -1,9 +1,11 @@
 """Streaming jobs that remember something about every record or source.
 
-Each job holds one small state per key and hands on only what a micro-batch
-changed. ``foreachBatch`` adds the changes to the tables of the batch before, which
-are small (per kind, or per source and half hour), and writes them to the folder of
-the new batch. A replayed batch reads the same tables and writes the same folder.
+What is known of records lies in tables with one folder per micro-batch, which
+Spark joins and groups as a whole: a call of Python for each record would take
+longer than all the rest. ``foreachBatch`` adds what changed to the results of the
+batch before, which are small (per kind, or per source and half hour), and writes
+them to the folder of the new batch. A replayed batch reads the same tables and
+writes the same folder. Sources are few, so each has a state and a timer of its own.
 """
 
 from __future__ import annotations
@@ -31,48 +33,49 @@ def _keyed(rows: DataFrame, keys: list[str], update, output: str, state: str,
 
 # Current totals ------------------------------------------------------------------
 
-def _replace_version(key, batches, state):
-    """The version that a record's newest one replaces (times -1), and the newest (times 1)."""
-    columns = ("at", "msg_seq", "kind", "status", "area")
-    held = state.get if state.exists else None
-    newest = max((row for rows in batches for row in zip(*(rows[c].tolist() for c in columns))),
-                 key=lambda row: row[:2])
-    if held is None or newest[:2] > held[:2]:
-        state.update(newest)
-        changes = [(*newest[2:], 1)] if held is None else [(*held[2:], -1), (*newest[2:], 1)]
-        yield pd.DataFrame(changes, columns=["kind", "status", "area", "times"])
-
-
 def run_current_areas(feed: DataFrame, out_dir: str, checkpoint: str,
                       catalog: tuple[ShapeKind, ...] = BASIC_KINDS,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep totals per kind over every record's latest version, at the cost of the changed records.
+    """Keep totals per kind over every record's latest version.
 
-    The state is each record's latest version. When a later one comes, the old
-    one is taken back from the totals and the new one added. Totals are exact,
-    so what is taken back leaves no trace. Read them with ``current_areas``.
+    Each micro-batch writes the versions that became a record's latest, beside
+    those they replace, into ``versions``. One join-like aggregation with the
+    versions written before finds them. The old ones are then taken back from the
+    totals and the new ones added. Totals are exact, so what is taken back leaves
+    no trace. Read them with ``current_areas``.
     """
-    scored = score_records(feed, catalog).select(
-        "record_id", F.unix_micros("ingested_at").alias("at"), "msg_seq", "kind", "status", "area")
-    changes = _keyed(scored, ["record_id"], _replace_version,
-                     "kind string, status string, area double, times int",
-                     "at long, msg_seq long, kind string, status string, area double")
+    columns = ("at", "msg_seq", "kind", "status", "area")
+    scored = score_records(feed, catalog).withColumn("at", F.unix_micros("ingested_at")).select("record_id", *columns)
     status = F.col("status")
     spark = feed.sparkSession
+    versions = f"{out_dir}/versions"
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        # pandas hands a NaN on as a null; an area is never null itself.
-        counted = batch.withColumns({
-            "area": F.coalesce("area", F.lit(float("nan"))), "records": F.lit(1),
+        before = batch_before(spark, out_dir, batch_id)
+        rows = batch.select("record_id", F.struct(*columns).alias("new"), F.lit(None).alias("old"))
+        if before is not None:
+            held = spark.read.parquet(versions).where(F.col("batch_id") < batch_id)
+            rows = rows.unionByName(held.select("record_id", F.lit(None).alias("new"), F.col("new").alias("old")))
+        else:
+            rows = rows.withColumn("old", F.col("old").cast(rows.schema["new"].dataType))
+        later = F.struct("new.at", "new.msg_seq") > F.struct("old.at", "old.msg_seq")
+        (rows.groupBy("record_id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+         .where(F.col("new").isNotNull() & (F.col("old").isNull() | later))
+         .write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}"))
+
+        changed = spark.read.schema(rows.schema).parquet(f"{versions}/batch_id={batch_id}")
+        changes = changed.select("new.*", F.lit(1).alias("times")).unionByName(
+            changed.where("old is not null").select("old.*", F.lit(-1).alias("times")))
+        counted = changes.withColumns({
+            "records": F.lit(1),
             "n_ok": (status == OK).cast("int"), "n_non_positive": (status == NON_POSITIVE).cast("int"),
             "n_failed": (~status.isin(*COUNTED_STATUSES)).cast("int")})
         sums = exact.summed(counted, ["kind"], times="times", counts=COUNTS)
-        before = batch_before(spark, out_dir, batch_id)
         if before is not None:
             sums = exact.merged(sums.unionByName(before), ["kind"], COUNTS)
         sums.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    return start_stream(changes, add, checkpoint, "update", available_now)
+    return start_stream(scored, add, checkpoint, "append", available_now)
 
 
 def current_areas(sums: DataFrame) -> DataFrame:
