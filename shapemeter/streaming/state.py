@@ -152,57 +152,33 @@ def run_silence_alerts(feed: DataFrame, out_dir: str, checkpoint: str, hours: in
 
 # Measuring sessions ----------------------------------------------------------------
 
-def _new_measurements(key, batches, state):
-    """Measurement times of a record that weren't known yet.
-
-    ``records`` counts a record at its only time. Once it has several, they are
-    told apart by ``record_id``, as they may lie in one session or in many.
-    """
-    known = list(state.get[0]) if state.exists else []
-    new = sorted({t for rows in batches for t in rows["at"].tolist()}.difference(known))
-    if not new:
-        return
-    state.update((known + new,))
-    record, times = int(key[1]), known + new
-    if len(times) == 1:
-        rows = [(times[0], None, 1)]
-    else:
-        told = known if len(known) > 1 else []
-        rows = [(t, record, -1 if known == [t] else 0) for t in times if t not in told]
-    yield pd.DataFrame({"source_id": int(key[0]), "at": [r[0] for r in rows],
-                        "record_id": pd.array([r[1] for r in rows], "Int64"), "records": [r[2] for r in rows]})
-
-
 def run_measuring_sessions(feed: DataFrame, out_dir: str, checkpoint: str, minutes: int = 30,
                            available_now: bool = True) -> StreamingQuery:
     """Keep what is needed to tell each source's unbroken runs of measurements, however late they come.
 
-    Two measurements at most ``minutes`` apart belong to one session. The state
-    is the times known of each record. Per source and stretch of ``minutes`` the
-    first and last time and the number of records are enough to find sessions, so a
-    micro-batch adds to those. Read the sessions with ``measuring_sessions``.
+    Two measurements at most ``minutes`` apart belong to one session. Per source
+    and stretch of ``minutes`` the first and last time are enough to find sessions,
+    so a micro-batch updates those (``cells``). It also writes which records were
+    measured in which stretch (``measured``), as a record delivered again must not
+    count twice. Read the sessions with ``measuring_sessions``.
     """
     width = minutes * HOUR // 60
+    at = F.unix_micros("event_time")
     points = feed.where("source_id is not null and event_time is not null").select(
-        "source_id", "record_id", F.unix_micros("event_time").alias("at"))
-    new = _keyed(points, ["source_id", "record_id"], _new_measurements,
-                 "source_id long, at long, record_id long, records long", "times array<long>")
+        "source_id", F.floor(at / width).alias("part"), "record_id", at.alias("at"))
     spark = feed.sparkSession
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("part", F.floor(F.col("at") / width))
-        cells = batch.select("source_id", "part", F.col("at").alias("first"), F.col("at").alias("last"), "records")
+        batch.select("source_id", "part", "record_id").write.mode("overwrite").parquet(
+            f"{out_dir}/measured/batch_id={batch_id}")
+        cells = batch.select("source_id", "part", F.col("at").alias("first"), F.col("at").alias("last"))
         before = batch_before(spark, f"{out_dir}/cells", batch_id)
         if before is not None:
             cells = cells.unionByName(before)
-        (cells.groupBy("source_id", "part").agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("records"))
+        (cells.groupBy("source_id", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
          .write.mode("overwrite").parquet(f"{out_dir}/cells/batch_id={batch_id}"))
-        # Records with several times are few; each batch writes its own.
-        (batch.where("record_id is not null").select("source_id", "part", "record_id")
-         .write.mode("overwrite").parquet(f"{out_dir}/several/batch_id={batch_id}"))
 
-    return start_stream(new, add, checkpoint, "update", available_now)
+    return start_stream(points, add, checkpoint, "append", available_now)
 
 
 def measuring_sessions(spark: SparkSession, out_dir: str, minutes: int = 30) -> DataFrame:
@@ -212,10 +188,9 @@ def measuring_sessions(spark: SparkSession, out_dir: str, minutes: int = 30) ->
     order = Window.partitionBy("source_id").orderBy("part")
     opens = F.coalesce(F.col("first") - F.lag("last").over(order) > width, F.lit(True))
     cells = cells.withColumn("opens", opens).withColumn("session", F.sum(F.col("opens").cast("int")).over(order))
-    several = (spark.read.parquet(f"{out_dir}/several").join(cells, ["source_id", "part"])
-               .groupBy("source_id", "session").agg(F.count_distinct("record_id").alias("several")))
-    sessions = cells.groupBy("source_id", "session").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("records"))
-    return sessions.join(several, ["source_id", "session"], "left").select(
-        "source_id", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
-        (F.col("records") + F.coalesce("several", F.lit(0))).alias("records"))
+    records = (spark.read.parquet(f"{out_dir}/measured").join(cells, ["source_id", "part"])
+               .groupBy("source_id", "session").agg(F.count_distinct("record_id").alias("records")))
+    sessions = cells.groupBy("source_id", "session").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return sessions.join(records, ["source_id", "session"]).select(
+        "source_id", F.timestamp_micros("first").alias("session_start"),
+        F.timestamp_micros("last").alias("session_end"), "records")
