@@ -147,7 +147,7 @@ def run_silence_alerts(feed: DataFrame, out_dir: str, checkpoint: str, hours: in
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    return start_stream(alerts, write, checkpoint, "update", available_now)
+    return start_stream(alerts, write, checkpoint, "update", available_now, small_state=True)
 
 
 # Measuring sessions ----------------------------------------------------------------
