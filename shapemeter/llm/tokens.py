@@ -148,14 +148,15 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
 
     def encode(batches):
         codec = _codec(shared.value)
-        for batch in text_slices(batches, chars=8_000_000):
-            ids = [codec.encode(t) for t in batch.column("text").to_pylist()]
+        for batch in text_slices(batches):
+            # A list of Python numbers takes ten times the memory, so only one text has one at a time.
+            ids = [np.asarray(codec.encode(t), dtype=np.int32) for t in batch.column("text").to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate([np.asarray(i, dtype=np.int32) for i in ids])
+            flat = np.concatenate(ids)
             columns = {"doc_id": batch.column("doc_id"),
                        "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
             if decode:
-                columns["decoded"] = pa.array(map(codec.decode, ids), pa.string())
+                columns["decoded"] = pa.array((codec.decode(i.tolist()) for i in ids), pa.string())
             yield pa.RecordBatch.from_pydict(columns | {c: batch.column(c) for c in keep})
 
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"),
