@@ -4,14 +4,15 @@ Every text gets a strength, and a text of strength a is preferred to one of
 strength b with the odds exp(a - b) (the Bradley-Terry model). The strength is
 a sum of one smooth curve per measure of the text, such as the share of capital
 letters or of repeated words, learned from pairs of a good and a poor text.
-Where good texts begin is a quantile of the strengths of the labelled texts:
-the share of poor ones among them.
+Every labelled text is in a pair. Where good texts begin is a quantile of the
+strengths of all labelled texts: the share of poor ones among them.
 """
 
 from __future__ import annotations
 
 import functools
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapemeter.llm.batches import letters_of, sums_by_text, text_slices, words
-from shapemeter.llm.columns import text_of
+from shapemeter.llm.columns import running_total, text_of
+from shapemeter.session import temporary_tables, write_table
 
-SAMPLE_TEXTS = 8000  # labelled texts to learn from
-PAIRS = 40_000
+PAIRS = 40_000  # fewer texts than this meet several opponents each
+MEASURES = "text_measures"
 GOOD = 0.7  # score at the strength where good texts begin
 _KNOTS = 9
+_TASK_PAIRS = 20_000
+_DIGITS = 4  # of the values that quantiles are taken of; few distinct ones take little memory
 _RIDGE = 1e-3
 _KINDS = ("blank", "lower", "upper", "digit", "mark", "symbol")
 
@@ -93,69 +97,138 @@ class QualityModel:
             parts.append(np.maximum(0, 1 - np.abs(place[:, None] - np.arange(len(at)))))
         return np.concatenate(parts, 1)
 
-    @classmethod
-    def fit(cls, values: np.ndarray, good: np.ndarray, seed: int = 0) -> QualityModel:
-        steps = np.linspace(0, 1, _KNOTS)
-        # Equal quantiles are moved apart a little, as knots have to rise.
-        knots = np.quantile(values, steps, axis=0).T + steps * 1e-9
-        x = cls.curves(values, knots)
-        rng = np.random.default_rng(seed)
-        better = rng.choice(np.flatnonzero(good), PAIRS)
-        worse = rng.choice(np.flatnonzero(~good), PAIRS)
-        weights = fit_preferences(x[better] - x[worse])
-        return cls(knots, weights, float(np.quantile(x @ weights, np.mean(~good))))
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        strength = self.curves(measures(texts), self.knots) @ self.weights
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        strength = self.curves(values, self.knots) @ self.weights
         return 1 / (1 + np.exp(np.clip(self.threshold - strength, -30, 30) - np.log(GOOD / (1 - GOOD))))
 
 
-def fit_preferences(differences: np.ndarray, steps: int = 25) -> np.ndarray:
-    """Weights with the least logistic loss on ``differences`` (preferred minus rejected).
+def loss_sums(differences: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Number of pairs, slope and bend of their logistic loss, as one row that can be added up."""
+    doubt = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
+    bend = (differences.T * (doubt * (1 - doubt))) @ differences
+    return np.concatenate([[len(differences)], -differences.T @ doubt, bend.ravel()])
+
+
+def least_loss(sums: Callable[[np.ndarray], np.ndarray], size: int, steps: int = 25) -> np.ndarray:
+    """The ``size`` weights with the least loss, whose ``loss_sums`` over all pairs ``sums`` gives.
 
     Newton's method; a small penalty keeps weights finite where the pairs can be told apart fully.
     """
-    weights = np.zeros(differences.shape[1])
+    weights = np.zeros(size)
     for _ in range(steps):
-        doubt = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
-        slope = _RIDGE * weights - differences.T @ doubt / len(differences)
-        bend = (differences.T * (doubt * (1 - doubt))) @ differences / len(differences)
-        step = np.linalg.solve(bend + _RIDGE * np.eye(len(weights)), slope)
+        pairs, slope, bend = np.split(sums(weights), [1, 1 + size])
+        step = np.linalg.solve(bend.reshape(size, size) / pairs + _RIDGE * np.eye(size),
+                               slope / pairs + _RIDGE * weights)
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS,
-          id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "quality") -> QualityModel | None:
-    """A model learned from at most ``sample_texts`` labelled texts (1 good, 0 poor).
+def fit_preferences(differences: np.ndarray, steps: int = 25) -> np.ndarray:
+    """Weights with the least logistic loss on ``differences`` (preferred minus rejected)."""
+    return least_loss(lambda weights: loss_sums(differences, weights), differences.shape[1], steps)
+
 
-    The sample is chosen by a hash of the id. Only the texts' measures leave
-    the executors, so their length doesn't matter. Null ids and other labels
-    are not used. The result is None if either class has no text.
+def measure_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc_id, text_measures) for every row.
+
+    ``learn`` and ``score_quality`` take such a table in place of the texts, so
+    that each text is measured once for both.
     """
-    chosen = (labels.select(labels[id_column].alias("__labelled"), labels[label_column].alias("__good"))
-              .where(F.col("__good").isin(0, 1) & F.col("__labelled").isNotNull())
-              .orderBy(F.xxhash64("__labelled"), "__labelled").limit(sample_texts))
-    rows = (docs.join(F.broadcast(chosen), docs[id_column] == F.col("__labelled"))
-            .select(F.col("__labelled").cast("string").alias("id"), F.col("__good").cast("int").alias("good"),
-                    text_of(docs, text_column).alias("text")))
+    if MEASURES in docs.columns:
+        return docs
 
     def measure(batches):
         for batch in text_slices(batches):
-            values = measures(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("good"), pa.array(list(values))], ["id", "good", "values"])
+                [batch.column("doc_id"), _lists(measures(batch.column("text")))], ["doc_id", MEASURES])
+
+    kind = docs.select(id_column).schema[0].dataType.simpleString()
+    return (docs.select(docs[id_column].alias("doc_id"), text_of(docs, text_column).alias("text"))
+            .mapInArrow(measure, f"doc_id {kind}, {MEASURES} array<double>"))
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    rows, width = values.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.ravel())
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
-    # Repeated ids could give more rows than labels; the order makes reruns agree.
-    sample = (rows.mapInArrow(measure, "id string, good int, values array<double>")
-              .orderBy(F.xxhash64("id"), "id", "good", "values").limit(sample_texts).toPandas())
-    good = sample["good"].to_numpy() == 1
-    if good.all() or not good.any():
+
+def pair_texts(labelled: DataFrame, n_good: int, n_poor: int) -> DataFrame:
+    """(better, worse): the measures of good and poor texts, every text in at least one pair.
+
+    Both classes are lined up by a hash of the id. The texts of the larger one
+    meet those at the same place of the other, which starts again at its end.
+    """
+    larger, fewer = int(n_good >= n_poor), min(n_good, n_poor)
+    opponents = min(fewer, -(-PAIRS // max(n_good, n_poor)))
+    order = F.xxhash64("doc_id")
+    lined = running_total(
+        labelled.withColumn("hash", order).withColumn("part", F.shiftright("hash", 52)).withColumn("one", F.lit(1)),
+        ["good"], "part", ["hash", "doc_id", MEASURES], "one", "place")
+    many = lined.where(F.col("good") == larger).select(
+        F.col(MEASURES).alias("mine"),
+        F.explode(F.sequence(F.col("place"), F.col("place") + opponents - 1)).alias("meets"))
+    few = lined.where(F.col("good") != larger).select(F.col(MEASURES).alias("other"), "place")
+    pairs = many.join(few, F.col("meets") % fewer == F.col("place"))
+    better, worse = ("mine", "other") if larger else ("other", "mine")
+    tasks = 1 + max(n_good, n_poor) * opponents // _TASK_PAIRS
+    return pairs.repartition(tasks, "meets").select(F.col(better).alias("better"), F.col(worse).alias("worse"))
+
+
+def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          label_column: str = "quality") -> QualityModel | None:
+    """A model learned from all labelled texts (1 good, 0 poor).
+
+    Only sums over the texts' measures leave the executors. Null ids and other
+    labels are not used. The result is None if either class has no text.
+    """
+    measured = measure_texts(docs, id_column, text_column)
+    marks = (labels.select(labels[id_column].alias("__labelled"), labels[label_column].cast("int").alias("good"))
+             .where(F.col("good").isin(0, 1)))
+    with temporary_tables(docs.sparkSession):
+        labelled = write_table(measured.join(marks, F.col("doc_id") == F.col("__labelled"))
+                               .select("doc_id", "good", MEASURES), "labelled_measures")
+        return _fit(labelled)
+
+
+def _fit(labelled: DataFrame) -> QualityModel | None:
+    counts = {r.good: r["count"] for r in labelled.groupBy("good").count().collect()}
+    if len(counts) < 2:
         return None
-    return QualityModel.fit(np.stack(sample["values"]), good)
+    steps = np.linspace(0, 1, _KNOTS)
+    width = len(labelled.first()[MEASURES])
+    found = labelled.agg(*[F.percentile(F.round(F.col(MEASURES)[i], _DIGITS), steps.tolist()).alias(f"m{i}")
+                           for i in range(width)]).first()
+    # Equal quantiles are moved apart a little, as knots have to rise.
+    knots = np.array(list(found)) + steps * 1e-9
+    curves = QualityModel.curves
+    pairs = write_table(pair_texts(labelled, counts[1], counts[0]), "text_pairs")
+
+    def sums(weights):
+        def add_up(batches):
+            total = np.zeros(1 + len(weights) + len(weights) ** 2)
+            for batch in batches:
+                better, worse = (curves(_matrix(batch.column(c)), knots) for c in ("better", "worse"))
+                total += loss_sums(better - worse, weights)
+            yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+        return sum(np.frombuffer(r.sums) for r in pairs.mapInArrow(add_up, "sums binary").collect())
+
+    weights = least_loss(sums, knots.size)
+
+    def strengths(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"strength": curves(_matrix(batch.column(MEASURES)), knots) @ weights})
+
+    poor = counts[0] / (counts[0] + counts[1])
+    threshold = (labelled.select(MEASURES).mapInArrow(strengths, "strength double")
+                 .agg(F.percentile(F.round("strength", _DIGITS), poor)).first()[0])
+    return QualityModel(knots, weights, threshold)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, id_column: str = "doc_id",
@@ -169,11 +242,11 @@ def score_quality(docs: DataFrame, model: QualityModel | None, id_column: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):
-        for batch in text_slices(batches):
-            texts = batch.column("text")
-            scores = shared.value.scores(texts) if shared.value else np.ones(len(texts))
+        for batch in batches:
+            values = batch.column(MEASURES)
+            scores = shared.value.scores(_matrix(values)) if shared.value else np.ones(len(values))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": scores})
 
-    texts = docs.select(docs[id_column].cast("long").alias("doc_id"),
-                        text_of(docs, text_column).alias("text"))
-    return texts.mapInArrow(score, "doc_id long, score double")
+    measured = measure_texts(docs, id_column, text_column)
+    return (measured.select(F.col("doc_id").cast("long").alias("doc_id"), MEASURES)
+            .mapInArrow(score, "doc_id long, score double"))

@@ -76,7 +76,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels outside the held-out fold."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = write_table(quality.measure_texts(read_table(spark, data_dir, "documents")), "text_measures")
     model = quality.learn(docs, read_table(spark, data_dir, "labels").where(_fold(4) != 2))
     return quality.score_quality(docs, model).select(
         "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score",

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shapemeter.llm import quality
 
@@ -33,6 +34,17 @@ def test_quality_on_held_out_texts(spark):
     assert quality.score_quality(docs.limit(0), model).count() == 0
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    """The few poor texts are the last by the hash that orders the pairs."""
+    ids = [r.id for r in spark.range(8200).orderBy(F.xxhash64("id"), "id").collect()]
+    poor = set(ids[8100:])
+    docs = spark.createDataFrame([(i, text(3 * (3 * i + 2) if i in poor else 3 * i + 1, 8)) for i in ids],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i not in poor)) for i in ids], "doc_id long, quality int")
+    scores = quality.score_quality(docs, quality.learn(docs, labels)).collect()
+    assert all((r.score >= quality.GOOD) == (r.doc_id not in poor) for r in scores)
+
+
 def test_one_class_of_labels_gives_no_model(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "c d")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, quality int")
