@@ -29,7 +29,11 @@ def differing_buckets(stored: DataFrame, fresh: DataFrame, key: str = "record_id
                       columns: tuple[str, ...] = COMPARED, buckets: int = BUCKETS) -> DataFrame:
     """(__bucket): buckets of keys whose rows aren't the same in both tables."""
     left, right = (_checksums(t, key, columns, buckets) for t in (stored, fresh))
-    return left.exceptAll(right).unionByName(right.exceptAll(left)).select("__bucket").distinct()
+    # Equal buckets cancel out, so each table is summed once.
+    both = left.unionByName(right.select("__bucket", (-F.col("rows")).alias("rows"),
+                                         (-F.col("checksum")).alias("checksum")))
+    sums = both.groupBy("__bucket").agg(F.sum("rows").alias("rows"), F.sum("checksum").alias("checksum"))
+    return sums.where("rows <> 0 or checksum <> 0").select("__bucket")
 
 
 def table_differences(stored: DataFrame, fresh: DataFrame, key: str = "record_id",
@@ -40,17 +44,20 @@ def table_differences(stored: DataFrame, fresh: DataFrame, key: str = "record_id
     different. Null equals null and NaN equals NaN. Each key must be unique in
     each table; keys are never null.
     """
-    suspects = differing_buckets(stored, fresh, key, columns, buckets)
+    # One number per differing bucket stays small at any table size, so every task gets them all and
+    # only rows of those buckets are shuffled. Without the shuffle, tables computed by key would be
+    # joined in the tasks that compute them, which would then hold the rows of both.
+    suspects = F.broadcast(differing_buckets(stored, fresh, key, columns, buckets))
     sides = []
     for name, table in (("stored", stored), ("fresh", fresh)):
         side = table.select(key, F.struct(*columns).alias(name), _bucket(key, buckets).alias("__bucket"))
-        sides.append(side.join(suspects, "__bucket", "left_semi").drop("__bucket"))
+        sides.append(side.join(suspects, "__bucket").repartition("__bucket", key))
     same = F.lit(True)
     for c in columns:
         same = same & F.col(f"stored.{c}").eqNullSafe(F.col(f"fresh.{c}"))
     problem = (F.when(F.col("stored").isNull(), "missing").when(F.col("fresh").isNull(), "surplus")
                .when(~same, "different"))
-    return (sides[0].join(sides[1], key, "full_outer").withColumn("problem", problem)
+    return (sides[0].join(sides[1], ["__bucket", key], "full_outer").withColumn("problem", problem)
             .where("problem is not null").select(key, "problem", "stored", "fresh"))
 
 

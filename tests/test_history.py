@@ -94,6 +94,43 @@ def test_differences_and_repair(spark, odd):
     assert whole.count() == fresh.count()
 
 
+def test_differences_shuffle_only_rows_of_differing_buckets(spark, odd):
+    records = spark.read.parquet(f"{odd}/shape_records.parquet")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if the tables were large
+    try:
+        found = differences.table_differences(
+            latest_record_areas(records.where("msg_seq % 50 <> 0")), latest_record_areas(records))
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set(setting, before)
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "Reused" not in line]
+    # Of each table the versions, the checksums and the rows of differing buckets.
+    assert len(shuffles) == 6, plan
+    assert plan.count("BroadcastHashJoin [__bucket") == 2
+
+
+def test_differences_of_odd_rows(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "record_id long, msg_seq long, source_id long, kind string, "
+                                           "status string, area double")
+
+    def problems(stored, fresh, buckets):
+        found = differences.table_differences(stored, fresh, buckets=buckets)
+        return sorted((str(r.record_id), r.problem) for r in found.collect())
+
+    keyless, nan, empty = (None, 1, 1, "circle", "ok", 1.0), (1, 2, 1, "circle", "ok", math.nan), (2, *[None] * 5)
+    once = table(keyless, nan, empty)
+    assert problems(once, once, 1) == problems(table(), table(), 1) == []
+    assert problems(table(), table(nan, empty), 8) == [("1", "missing"), ("2", "missing")]
+    assert problems(table(nan, empty), table(), 8) == [("1", "surplus"), ("2", "surplus")]
+    assert problems(table(nan, empty), table(nan, (2, None, None, "", None, None)), 8) == [("2", "different")]
+    # A repeated row makes its bucket differ, and rows without a key never meet.
+    assert problems(table(keyless, nan, nan, empty), once, 1) == [("None", "missing"), ("None", "surplus")]
+
+
 def test_summaries_answer_any_period(spark, odd, rows, scratch):
     records = spark.read.parquet(f"{odd}/shape_records.parquet")
     summaries = SourceSummaries(spark, f"{scratch}/s")
